@@ -19,8 +19,9 @@ def split_unit_key(df: DataFrame, source: str = "participant_name",
     Missing pieces become NULL and extra pieces are ignored; ``F.get`` returns
     NULL past the end of the array instead of raising.
     """
-    pieces = key_pieces(F.col(source))
-    out = df.withColumns({name: F.get(pieces, i) for i, name in enumerate(into)})
+    staged = df.withColumn("_key_pieces", key_pieces(F.col(source)))
+    out = staged.withColumns({name: F.get(F.col("_key_pieces"), i) for i, name in enumerate(into)})
+    out = out.drop("_key_pieces")
     return out.drop(source) if drop else out
 
 

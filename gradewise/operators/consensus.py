@@ -1,29 +1,73 @@
 """Rater consensus: exact medians per cell and the two-level room consensus.
 
-Scores take few distinct values, and Spark's exact median keeps one counter per
-distinct value per group with map-side partial aggregation, so even a very
-large cell costs a handful of counters.
+Medians are computed from per-value counts: scores take a handful of distinct
+values, so (group, value, count) rows are few, are produced by code-generated
+hash aggregation, and a window over one group's distinct values finds the
+middle. This never holds a group's ratings in one buffer, however large the
+group, and avoids the object-based percentile aggregate entirely.
+
+When the input is already clustered by the group keys (see `cluster_by`),
+the value counts, the medians and any coarser aggregate over a prefix of
+those keys run without another shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def median_consensus(df: DataFrame, keys, value: str = "points_scored",
+def cluster_by(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition rows by `keys` so later per-key work needs no further exchange."""
+    return df.repartition(*keys)
+
+
+def median_by_counts(df: DataFrame, keys, value: str = "points_scored",
                      out: str = "points_scored") -> DataFrame:
+    """Exact median of non-NULL values per group (middle pair averaged); NULL if none.
+
+    Every group of the input appears in the output, including all-NULL groups.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    valid = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    counts = counts.withColumn("_v", valid)
+    before = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    staged = counts.withColumns({
+        "_start": F.coalesce(F.sum("_v").over(before), F.lit(0)),
+        "_total": F.sum("_v").over(whole),
+    })
+    k0 = F.floor((F.col("_total") - 1) / 2)
+    k1 = F.floor(F.col("_total") / 2)
+
+    def holds(k):
+        return (F.col("_v") > 0) & (k >= F.col("_start")) & (k < F.col("_start") + F.col("_v"))
+
+    return staged.groupBy(*keys).agg(
+        ((F.max(F.when(holds(k0), F.col(value))) + F.max(F.when(holds(k1), F.col(value)))) / 2.0
+         ).alias(out))
+
+
+def median_consensus(df: DataFrame, keys, value: str = "points_scored",
+                     out: str = "points_scored", clustered: bool = False) -> DataFrame:
     """Median of non-NULL values per group (middle pair averaged); NULL if none."""
-    return df.groupBy(*keys).agg(F.median(value).alias(out))
+    src = df if clustered else cluster_by(df, keys)
+    return median_by_counts(src, keys, value, out)
 
 
 def room_consensus(df: DataFrame, keys, room: str = "room", value: str = "points_scored",
-                   out: str = "points_scored") -> DataFrame:
+                   out: str = "points_scored", clustered: bool = False) -> DataFrame:
     """Median per room, then the unweighted mean of the non-NULL room medians.
 
     A NULL room is one group of its own. A cell whose rooms all lack a score is NULL.
+    The rows are clustered by the cell keys once; the room medians and the
+    cell means then run in the same stage.
     """
-    per_room = df.groupBy(*keys, room).agg(F.median(value).alias("_room_median"))
+    keys = list(keys)
+    src = df if clustered else cluster_by(df, keys)
+    per_room = median_by_counts(src, [*keys, room], value, "_room_median")
     return per_room.groupBy(*keys).agg(F.avg("_room_median").alias(out))
 
 

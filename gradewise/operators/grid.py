@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewise.operators.consensus import median_by_counts
 from gradewise.operators.joins import left_join_null_safe
 
 
@@ -33,7 +34,7 @@ def impute_median(grid: DataFrame, item_group, value: str, flag: str = "imputed"
     A cell stays NULL (and unflagged) when its item has no value anywhere.
     """
     item_group = list(item_group)
-    med = grid.groupBy(*item_group).agg(F.median(value).alias("_fill"))
+    med = median_by_counts(grid, item_group, value, "_fill")
     joined = left_join_null_safe(grid, F.broadcast(med) if broadcast_fill else med, item_group)
     return joined.withColumns({
         flag: F.col(value).isNull() & F.col("_fill").isNotNull(),

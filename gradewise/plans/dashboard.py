@@ -19,7 +19,7 @@ from gradewise.operators.ordering import average_rank
 from gradewise.operators.standardize import zscore
 from gradewise.plans.inputs import Inputs
 from gradewise.sources.csv_export import export_csv
-from gradewise.session import work_dir
+from gradewise.session import materialize, work_dir
 
 PREPARED_COLUMNS = ["participant", "event", "trial", "room", "measure", "category",
                     "description", "points_scored", "grader_name", "feature"]
@@ -72,6 +72,9 @@ def consensus_scores(prepared: DataFrame, inp: Inputs) -> DataFrame:
 
 
 def standardize_consensus(cons: DataFrame, inp: Inputs) -> DataFrame:
+    # The consensus feeds both the per-item statistics and the rows they scale;
+    # a checkpoint keeps the ratings from being scanned and shuffled twice.
+    cons = materialize(cons)
     z = zscore(cons, ["event", "description"], "points_scored", "score",
                broadcast_stats=inp.items_are_small(len(inp.cfg.scored_events)))
     return z.filter(F.col("score").isNotNull()).select(*CELL, "score")
