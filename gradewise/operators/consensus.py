@@ -23,13 +23,15 @@ def cluster_by(df: DataFrame, keys) -> DataFrame:
 
 
 def median_by_counts(df: DataFrame, keys, value: str = "points_scored",
-                     out: str = "points_scored") -> DataFrame:
+                     out: str = "points_scored", weight: str | None = None) -> DataFrame:
     """Exact median of non-NULL values per group (middle pair averaged); NULL if none.
 
     Every group of the input appears in the output, including all-NULL groups.
+    With `weight`, each input row stands for that many copies of its value.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(*keys, value).agg(n.alias("_c"))
     valid = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
     counts = counts.withColumn("_v", valid)
     before = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
