@@ -60,7 +60,8 @@ def median_consensus(df: DataFrame, keys, value: str = "points_scored",
 
 
 def room_consensus(df: DataFrame, keys, room: str = "room", value: str = "points_scored",
-                   out: str = "points_scored", clustered: bool = False) -> DataFrame:
+                   out: str = "points_scored", clustered: bool = False,
+                   weight: str | None = None) -> DataFrame:
     """Median per room, then the unweighted mean of the non-NULL room medians.
 
     A NULL room is one group of its own. A cell whose rooms all lack a score is NULL.
@@ -69,7 +70,7 @@ def room_consensus(df: DataFrame, keys, room: str = "room", value: str = "points
     """
     keys = list(keys)
     src = df if clustered else cluster_by(df, keys)
-    per_room = median_by_counts(src, [*keys, room], value, "_room_median")
+    per_room = median_by_counts(src, [*keys, room], value, "_room_median", weight)
     return per_room.groupBy(*keys).agg(F.avg("_room_median").alias(out))
 
 
