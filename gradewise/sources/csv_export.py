@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from gradewise.operators.ordering import row_numbers
 
-CSV_OPTIONS = {"header": "true", "nullValue": "NA", "escape": '"'}
+# Values are written exactly: no trimming (a padded key is data), NA for NULL,
+# and an empty string stays a quoted empty string.
+CSV_OPTIONS = {"header": "true", "nullValue": "NA", "escape": '"', "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, path: str, order, columns, number_rows: bool = False) -> DataFrame:
