@@ -70,7 +70,7 @@ def grouped_running_total(df: DataFrame, group_keys, order, weight: str, out: st
 
 def average_rank(df: DataFrame, group_keys, value: str, out: str = "rank",
                  tiebreak=(), decimals: int = 9, descending: bool = True,
-                 window_limit: int = WINDOW_ROWS_LIMIT) -> DataFrame:
+                 window_limit: int = WINDOW_ROWS_LIMIT, pinned: bool = False) -> DataFrame:
     """Rank `value` within each group, averaging ties (1.5, 1.5, 3); NULLs come last.
 
     Values equal after rounding to `decimals` tie. NULL values take distinct
@@ -81,7 +81,8 @@ def average_rank(df: DataFrame, group_keys, value: str, out: str = "rank",
     group_keys = list(group_keys)
     tiebreak = list(tiebreak)
     rkey = "_rank_key"
-    base = materialize(df.withColumn(rkey, F.round(F.col(value), decimals)))
+    base = df.withColumn(rkey, F.round(F.col(value), decimals))
+    base = base if pinned else materialize(base)
     valued = base.filter(F.col(rkey).isNotNull())
     counts = (valued.groupBy(*group_keys, rkey).agg(F.count(F.lit(1)).alias("_c"))
               .withColumn("_isnull", F.lit(0)))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators.joins import left_join_null_safe
+from gradewise.session import materialize
 
 
 def exact_quantiles(df: DataFrame, group_keys, value: str, probs: dict,
@@ -26,7 +27,8 @@ def exact_quantiles(df: DataFrame, group_keys, value: str, probs: dict,
     group_keys = list(group_keys)
     names = list(probs)
     eps = 3.0 / accuracy
-    v = df.select(*group_keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    # The values are read by the bracket pass, the selection pass and the fallback: pin them once.
+    v = materialize(df.select(*group_keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull()))
     lo_p = [max(0.0, probs[k] - eps) for k in names]
     hi_p = [min(1.0, probs[k] + eps) for k in names]
     stats = v.groupBy(*group_keys).agg(

@@ -126,9 +126,11 @@ def cohort_sizes(totals: DataFrame, group) -> DataFrame:
 
 
 def rank_totals(totals: DataFrame, inp: Inputs, group=("scheme", "event", "measure", "trial")) -> DataFrame:
+    """Ranks, cohort sizes and leader flags; the totals are pinned once and read by both parts."""
     group = list(group)
+    totals = materialize(totals)
     ranked = average_rank(totals, group, "point_total", "rank", tiebreak=["participant"],
-                          decimals=inp.cfg.tie_decimals)
+                          decimals=inp.cfg.tie_decimals, pinned=True)
     sized = left_join_null_safe(ranked, cohort_sizes(totals, group), group)
     return sized.withColumn("is_leader", F.coalesce(F.col("rank") == 1.0, F.lit(False)))
 
@@ -172,7 +174,7 @@ def leaderboard_weight3(spark: SparkSession, base: str) -> DataFrame:
 def cohort_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Unit totals plus one strict cohort-mean row ('event_ave') per scheme, event, measure and trial."""
     inp = Inputs(spark, base)
-    totals = weighted_totals_from(dashboard_ratings(inp), inp)
+    totals = materialize(weighted_totals_from(dashboard_ratings(inp), inp))
     ave = totals.groupBy("scheme", "event", "measure", "trial").agg(
         strict_avg(F.col("point_total")).alias("point_total")
     ).withColumn("participant", F.lit("event_ave"))

@@ -1,9 +1,2 @@
--- uses: batch_ratings, batch_grid
-SELECT participant, event, trial, measure,
-       CASE WHEN count(weighted_raw) = count(*) THEN sum(weighted_raw) END / 2 AS point_total
-FROM imputed_rounded WHERE measure = 'Task'
-GROUP BY participant, event, trial, measure
-UNION ALL
-SELECT participant, event, trial, measure, avg(points_scored) / 10
-FROM batch_ratings WHERE measure = 'Performance'
-GROUP BY participant, event, trial, measure
+-- uses: batch_ratings, batch_grid, batch_totals
+SELECT * FROM batch_totals

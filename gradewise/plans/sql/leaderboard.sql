@@ -1,15 +1,2 @@
--- uses: dashboard_ratings, weighted_totals
-SELECT scheme, participant, event, trial, measure, point_total, rank, cohort_size, rank = 1 AS is_leader
-FROM (
-  SELECT scheme, participant, event, trial, measure, point_total,
-         CAST(CASE WHEN point_total IS NOT NULL
-              THEN rank() OVER (PARTITION BY scheme, event, measure, trial ORDER BY round(point_total, 9) DESC NULLS LAST)
-                   + (count(*) OVER (PARTITION BY scheme, event, measure, trial, round(point_total, 9)) - 1) / 2.0
-              ELSE count(point_total) OVER (PARTITION BY scheme, event, measure, trial)
-                   + row_number() OVER (PARTITION BY scheme, event, measure, trial, point_total IS NULL ORDER BY participant)
-         END AS DOUBLE) AS rank,
-         CAST(count(DISTINCT participant) OVER (PARTITION BY scheme, event, measure, trial)
-              + max(CASE WHEN participant IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY scheme, event, measure, trial)
-              AS BIGINT) AS cohort_size
-  FROM weighted_totals
-) AS r
+-- uses: dashboard_ratings, weighted_totals, leaderboard
+SELECT * FROM leaderboard

@@ -12,6 +12,7 @@ from gradewise.plans.batch import batch_pipeline, batch_totals_from, composite_s
 from gradewise.plans.dashboard import dashboard_ratings, leaderboard_all, weighted_totals_from
 from gradewise.plans.inputs import Inputs
 from gradewise.plans.items import pearson
+from gradewise.session import materialize
 
 UNIT = ["participant", "event", "trial"]
 GROUP = ["event", "measure", "trial"]
@@ -67,7 +68,7 @@ def company_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def event_trial_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, NULLs, mean, exact median, range and sd of default-scheme totals per group."""
-    totals = default_totals(Inputs(spark, base))
+    totals = materialize(default_totals(Inputs(spark, base)))
     basic = totals.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("participants"),
         F.count(F.when(F.col("point_total").isNull(), 1)).alias("null_totals"),
