@@ -30,15 +30,19 @@ def running_total(df: DataFrame, group_keys, order, weight: str, out: str,
 
     Rows with equal order keys are still counted one after another, in an
     arbitrary but fixed order; callers pre-aggregate ties when they matter.
-    The range split must be identical for the local sums and the subtotals;
-    unless the input is already checkpointed, it is pinned with a checkpoint.
+    The range split must be identical for the local sums and the subtotals.
+    The range partitioner samples its bounds with a seed tied to the RDD it
+    runs on, so two evaluations of the same exchange may split differently:
+    the tagged rows are therefore always checkpointed before both uses.
+    `pinned_input` is accepted for callers that already pinned their input;
+    it does not skip this checkpoint.
     """
     group_keys = list(group_keys)
     sort = [F.col(k).asc_nulls_last() for k in group_keys] + _sort_cols(order)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    pinned = tagged if pinned_input else materialize(tagged)
+    pinned = materialize(tagged)
     local_w = (Window.partitionBy("_pid", *group_keys).orderBy(*_sort_cols(order))
                .rowsBetween(Window.unboundedPreceding, -1))
     local = pinned.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
@@ -101,8 +105,8 @@ def average_rank(df: DataFrame, group_keys, value: str, out: str = "rank",
 
 def row_numbers(df: DataFrame, order, out: str = "row_number") -> DataFrame:
     """Add a 1-based global row number in `order`, without a single-partition window."""
-    with_one = materialize(df.withColumn("_one", F.lit(1).cast("long")))
-    numbered = running_total(with_one, [], order, "_one", "_before", pinned_input=True)
+    with_one = df.withColumn("_one", F.lit(1).cast("long"))
+    numbered = running_total(with_one, [], order, "_one", "_before")
     return numbered.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_one", "_before")
 
 

@@ -1,17 +1,2 @@
--- uses: dashboard_ratings
-WITH r AS (
-  SELECT row_number() OVER () AS rid, participant, event, trial, description, measure, grader_name, points_scored
-  FROM dashboard_ratings WHERE points_scored IS NOT NULL
-),
-peer AS (
-  SELECT r.rid, median(p.points_scored) AS peer_median
-  FROM r JOIN r AS p
-    ON r.participant IS NOT DISTINCT FROM p.participant AND r.event IS NOT DISTINCT FROM p.event
-   AND r.trial IS NOT DISTINCT FROM p.trial AND r.description IS NOT DISTINCT FROM p.description
-   AND r.grader_name <> p.grader_name
-  GROUP BY r.rid
-)
-SELECT grader_name, event, measure, count(*) AS compared, avg(points_scored - peer_median) AS mean_deviation,
-       avg(abs(points_scored - peer_median)) AS mean_abs_deviation
-FROM r JOIN peer USING (rid)
-GROUP BY grader_name, event, measure
+-- uses: dashboard_ratings, grader_deviation
+SELECT * FROM grader_deviation

@@ -1,23 +1,2 @@
--- uses: dashboard_ratings, consensus, standardized
-SELECT participant, event, measure, category, description,
-       CASE WHEN z1 < -0.5 THEN 'low' WHEN z1 <= 0.5 THEN 'ave' WHEN z1 > 0.5 THEN 'high' END AS trial1,
-       CASE WHEN z2 < -0.5 THEN 'low' WHEN z2 <= 0.5 THEN 'ave' WHEN z2 > 0.5 THEN 'high' END AS trial2,
-       CASE WHEN z3 < -0.5 THEN 'low' WHEN z3 <= 0.5 THEN 'ave' WHEN z3 > 0.5 THEN 'high' END AS trial3,
-       CASE WHEN overall < -0.5 THEN 'low' WHEN overall <= 0.5 THEN 'ave' WHEN overall > 0.5 THEN 'high' END AS overall,
-       CAST(CASE WHEN overall IS NOT NULL
-            THEN rank() OVER (PARTITION BY participant, event, measure ORDER BY round(overall, 9) DESC NULLS LAST)
-                 + (count(*) OVER (PARTITION BY participant, event, measure, round(overall, 9)) - 1) / 2.0
-            ELSE row_number() OVER (PARTITION BY participant, event, measure
-                                    ORDER BY round(overall, 9) DESC NULLS LAST, category ASC NULLS FIRST,
-                                             description ASC NULLS FIRST)
-       END AS DOUBLE) AS rank
-FROM (
-  SELECT *, list_avg([z1, z2, z3]) AS overall
-  FROM (
-    SELECT participant, event, measure, category, description,
-           max(score) FILTER (WHERE trial = 'Trial1') AS z1, max(score) FILTER (WHERE trial = 'Trial2') AS z2,
-           max(score) FILTER (WHERE trial = 'Trial3') AS z3
-    FROM standardized WHERE participant IN (SELECT participant FROM squad_roster)
-    GROUP BY participant, event, measure, category, description
-  ) AS w
-) AS o
+-- uses: dashboard_ratings, consensus, standardized, item_scorecard
+SELECT * FROM item_scorecard

@@ -1,9 +1,2 @@
-SELECT g.rating_id, g.participant_name, g.grader_name, g.entered_at, c.closes_at,
-       (epoch_us(g.entered_at) - epoch_us(c.closes_at)) / 3.6e9 AS hours_late
-FROM grader_ratings AS g
-JOIN (SELECT participant, event, trial, max(closes_at) AS closes_at FROM trial_sessions GROUP BY ALL) AS c
-  ON c.participant IS NOT DISTINCT FROM string_split(g.participant_name, '_')[2]
- AND c.event IS NOT DISTINCT FROM string_split(g.participant_name, '_')[1]
- AND c.trial IS NOT DISTINCT FROM string_split(g.participant_name, '_')[3]
-WHERE g.entered_at IS NOT NULL AND c.closes_at IS NOT NULL
-  AND (epoch_us(g.entered_at) - epoch_us(c.closes_at)) / 3.6e9 > 24
+-- uses: latency
+SELECT rating_id, participant_name, grader_name, entered_at, closes_at, hours_late FROM latency WHERE hours_late > 24

@@ -147,6 +147,14 @@ def test_count_below_and_row_numbers(spark):
     assert got == {k: 100 - k for k in range(100)}
 
 
+def test_row_numbers_across_many_range_partitions(spark):
+    # Enough rows, spread over several input partitions, that the range split spans every task.
+    n = 20_000
+    df = spark.range(0, n, numPartitions=6).withColumn("k", (F.col("id") * 7919) % n)
+    got = {r["k"]: r["row_number"] for r in row_numbers(df, [F.col("k").asc()]).collect()}
+    assert got == {k: k + 1 for k in range(n)}
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     rows = [("hot", float(x)) for x in rng.normal(size=3000)] + \
