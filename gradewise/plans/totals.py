@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradewise.operators.joins import left_join_null_safe
 from gradewise.operators.ordering import average_rank, count_below
 from gradewise.operators.quantiles import exact_quantiles
-from gradewise.plans.batch import batch_pipeline, batch_totals_from, composite_scores
+from gradewise.plans.batch import batch_tables, batch_totals_from, composite_scores
 from gradewise.plans.dashboard import dashboard_ratings, leaderboard_all, weighted_totals_from
 from gradewise.plans.inputs import Inputs
 from gradewise.plans.items import pearson
@@ -25,7 +25,7 @@ def default_totals(inp: Inputs) -> DataFrame:
 
 
 def batch_recipe_totals(inp: Inputs) -> DataFrame:
-    prepared, imputed = batch_pipeline(inp)
+    prepared, imputed = batch_tables(inp)
     return batch_totals_from(prepared, imputed, inp)
 
 
