@@ -41,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            # A folder on this machine is invisible to executors elsewhere.
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="gradewise-")
     sc.setCheckpointDir(configured)
     # setCheckpointDir appends a random subfolder; report the folder Spark actually uses.
