@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.config import DEFAULT_CONFIG, ScoringConfig
+from gradewise.functions.columns import map_between
 from gradewise.functions.keys import split_unit_key
 from gradewise.functions.scores import band, number_label, row_mean, strict_avg, strict_sum
 from gradewise.operators.consensus import event_consensus, room_consensus
@@ -233,10 +234,10 @@ def scorecard_rows(inp: Inputs) -> DataFrame:
     wide = wide.withColumn("rank", small_group_average_rank(
         wide, ["participant", "event", "measure"], "_overall", [F.col("category"), F.col("description")],
         cfg.tie_decimals))
-    return wide.select(*SCORECARD_KEY,
-                       band(F.col("_z1"), cfg).alias("trial1"), band(F.col("_z2"), cfg).alias("trial2"),
-                       band(F.col("_z3"), cfg).alias("trial3"), band(F.col("_overall"), cfg).alias("overall"),
-                       "rank")
+    numeric = wide.select(*SCORECARD_KEY, F.col("_z1").alias("trial1"), F.col("_z2").alias("trial2"),
+                          F.col("_z3").alias("trial3"), F.col("_overall").alias("overall"), "rank")
+    # The rank is taken on the numeric overall score; then trial1..overall become bands.
+    return map_between(numeric, "trial1", "overall", lambda c: band(c, cfg))
 
 
 def item_scorecard(spark: SparkSession, base: str) -> DataFrame:

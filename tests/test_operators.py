@@ -167,3 +167,18 @@ def test_exact_quantiles_match_numpy(spark):
         assert math.isclose(got[g]["p90"], float(np.quantile(vals, 0.9)), abs_tol=1e-12)
         assert got[g]["n"] == len(vals)
     assert "empty" not in got
+
+
+def test_map_numeric_and_map_between(spark):
+    from gradewise.functions.columns import map_between, map_numeric
+    df = spark.createDataFrame([("a", 1.0, 2, 3.0, "x")], "k string, p double, q int, r double, s string")
+    got = map_numeric(df, lambda c: c * 10).first()
+    assert (got["k"], got["p"], got["q"], got["r"], got["s"]) == ("a", 10.0, 20, 30.0, "x")
+    got = map_between(df, "q", "s", lambda c: F.coalesce(c.cast("string"), F.lit("?"))).first()
+    assert (got["p"], got["q"], got["r"], got["s"]) == (1.0, "2", "3.0", "x")
+
+
+def test_compound_label_prints_missing_as_na(spark):
+    from gradewise.functions.keys import compound_label
+    df = spark.createDataFrame([("SH", "Trial1"), ("STX", None)], "e string, t string")
+    assert [r[0] for r in df.select(compound_label(F.col("e"), F.col("t"))).collect()] == ["SH_Trial1", "STX_NA"]
