@@ -20,7 +20,7 @@ from gradewise.operators.ordering import average_rank
 from gradewise.operators.standardize import zscore
 from gradewise.plans.inputs import Inputs
 from gradewise.sources.csv_export import export_csv
-from gradewise.session import materialize, work_dir
+from gradewise.session import materialize, work_dir, written
 
 PREPARED_COLUMNS = ["participant", "event", "trial", "room", "measure", "category",
                     "description", "points_scored", "grader_name", "feature"]
@@ -146,9 +146,9 @@ def dashboard_ratings_load(spark: SparkSession, base: str, out: str | None = Non
     return spark.read.parquet(path).select(*PREPARED_COLUMNS)
 
 
-def standardized_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Consensus per unit and item, z-scored per event and item over everyone."""
-    return standardized(Inputs(spark, base))
+def standardized_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Consensus per unit and item, z-scored per event and item over everyone; written and read back."""
+    return written(standardized(Inputs(spark, base)), out or work_dir(spark, "standardized_scores"))
 
 
 def weighted_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -160,40 +160,33 @@ def cross_event_consistency(spark: SparkSession, base: str) -> DataFrame:
 def trial3_total_forecast(spark: SparkSession, base: str, min_rows: int = 4) -> DataFrame:
     """Missing Trial3 totals predicted by least squares on Trial1 and Trial2, per event and measure.
 
-    The normal equations need only nine sums per group, aggregated in one pass;
-    the 3x3 system is solved with Cramer's rule as column expressions.
+    Means, variances and covariances per group come from one pass, and both
+    slopes from them as column expressions. A group without a unique fit is left out.
     """
     inp = Inputs(spark, base)
     prog = progression(inp)
     train = prog.filter(F.col("total_trial1").isNotNull() & F.col("total_trial2").isNotNull()
                         & F.col("total_trial3").isNotNull())
     x1, x2, y = F.col("total_trial1"), F.col("total_trial2"), F.col("total_trial3")
+    # Variances and covariances are centred, so neither level nor spread of the totals matters.
     s = train.groupBy("event", "measure").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x1).alias("a"), F.sum(x2).alias("b"),
-        F.sum(x1 * x1).alias("aa"), F.sum(x2 * x2).alias("bb"), F.sum(x1 * x2).alias("ab"),
-        F.sum(y).alias("y"), F.sum(x1 * y).alias("ay"), F.sum(x2 * y).alias("by"))
-    c = lambda name: F.col(name)
-
-    def det3(m):
-        return (m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1])
-                - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
-                + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
-
-    n = c("n").cast("double")
-    m = [[n, c("a"), c("b")], [c("a"), c("aa"), c("ab")], [c("b"), c("ab"), c("bb")]]
-    r = [c("y"), c("ay"), c("by")]
-    d = det3(m)
-    cols = []
-    for k in range(3):
-        mk = [[r[i] if j == k else m[i][j] for j in range(3)] for i in range(3)]
-        cols.append((det3(mk) / d).alias(f"c{k}"))
-    # Scale-aware test for a singular system: relative to the size of the entries.
-    scale = F.greatest(F.abs(n), F.abs(c("aa")), F.abs(c("bb")), F.lit(1e-300))
-    solvable = (c("n") >= min_rows) & (F.abs(d) > 1e-9 * scale * scale * scale)
-    coef = s.filter(solvable).select("event", "measure", c("n").alias("training_rows"), *cols)
+        F.count(F.lit(1)).alias("n"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
+        F.var_pop(x1).alias("v1"), F.var_pop(x2).alias("v2"), F.covar_pop(x1, x2).alias("v12"),
+        F.covar_pop(x1, y).alias("c1y"), F.covar_pop(x2, y).alias("c2y"))
+    c = F.col
+    # The fit is unique unless a predictor is constant or the two lie on one line.
+    unexplained = 1 - F.try_divide(c("v12") * c("v12"), c("v1") * c("v2"))
+    constant = (c("v1") <= 1e-18 * c("m1") * c("m1")) | (c("v2") <= 1e-18 * c("m2") * c("m2"))
+    d = c("v1") * c("v2") - c("v12") * c("v12")
+    slope1 = (c("c1y") * c("v2") - c("c2y") * c("v12")) / d
+    slope2 = (c("c2y") * c("v1") - c("c1y") * c("v12")) / d
+    coef = (s.filter((c("n") >= min_rows) & ~constant & (unexplained > 1e-9))
+            .select("event", "measure", c("n").alias("training_rows"), "m1", "m2", "my",
+                    slope1.alias("slope1"), slope2.alias("slope2")))
     targets = prog.filter(F.col("total_trial1").isNotNull() & F.col("total_trial2").isNotNull()
                           & F.col("total_trial3").isNull())
     joined = left_join_null_safe(targets, coef, ["event", "measure"], "inner")
     return joined.select("participant", "event", "measure",
-                         (c("c0") + c("c1") * x1 + c("c2") * x2).alias("predicted_trial3"),
+                         (c("my") + c("slope1") * (x1 - c("m1")) + c("slope2") * (x2 - c("m2")))
+                         .alias("predicted_trial3"),
                          c("training_rows").cast("long").alias("training_rows"))

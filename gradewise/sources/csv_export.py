@@ -1,7 +1,8 @@
 """CSV export: one folder with a header, NA for missing values, in a stated order.
 
-The returned DataFrame is the written folder read back with the same schema,
-so callers see exactly the rows that landed in the files.
+The exported rows are fixed before they are written and returned as they are.
+Reading the files back could not tell a text `NA` from a missing value, or an
+empty text from none.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.operators.ordering import row_numbers
+from gradewise.session import materialize
 
 # Values are written exactly: no trimming (a padded key is data), NA for NULL,
 # and an empty string stays a quoted empty string.
@@ -33,10 +35,6 @@ def export_csv(df: DataFrame, path: str, order, columns, number_rows: bool = Fal
         out = out.orderBy(*order).select(*columns)
     else:
         out = out.select(*columns)
-    schema = out.schema
+    out = materialize(out)
     out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
-    return read_csv(df.sparkSession, path, schema)
-
-
-def read_csv(spark, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return out

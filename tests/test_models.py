@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradewise.plans import approx, dashboard, models, quality
+from gradewise.plans import approx, dashboard, jobs, models, quality
 from gradewise.plans.inputs import Inputs
 
 
@@ -121,7 +121,7 @@ def test_learned_imputation_beats_item_mean_on_held_out_cells(spark, tables):
 
 
 def test_upsert_keeps_latest_entry_and_counts_versions(spark, small):
-    cur = quality.ratings_upsert(spark, small)
+    cur = jobs.ratings_upsert(spark, small)
     assert cur.count() == cur.select("rating_id").distinct().count()
     corrections = quality.rating_corrections(spark, small)
     joined = corrections.join(cur, "rating_id").select(
