@@ -40,13 +40,3 @@ def row_mean(*cols: Column) -> Column:
 def round_half_even(x: Column, digits: int) -> Column:
     """Round half to even on the decimal value, as the exported tables require."""
     return F.bround(x, digits)
-
-
-def tie_key(x: Column, cfg: ScoringConfig = DEFAULT_CONFIG) -> Column:
-    """The value used to decide ties: rounded so summation order cannot split a true tie."""
-    return F.round(x, cfg.tie_decimals)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is zero or NULL (no ANSI error)."""
-    return F.try_divide(num, den)

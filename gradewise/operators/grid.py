@@ -25,18 +25,3 @@ def complete_grid(cells: DataFrame, block_keys, unit_keys, item_keys,
     items = cells.select(*block_keys, *item_keys).distinct()
     grid = left_join_null_safe(units, F.broadcast(items) if broadcast_items else items, block_keys, "inner")
     return left_join_null_safe(grid, cells, [*block_keys, *unit_keys, *item_keys])
-
-
-def impute_median(grid: DataFrame, item_group, value: str, flag: str = "imputed",
-                  broadcast_fill: bool = False) -> DataFrame:
-    """Fill NULL values with the median of the item's non-NULL values; flag filled cells.
-
-    A cell stays NULL (and unflagged) when its item has no value anywhere.
-    """
-    item_group = list(item_group)
-    med = median_by_counts(grid, item_group, value, "_fill")
-    joined = left_join_null_safe(grid, F.broadcast(med) if broadcast_fill else med, item_group)
-    return joined.withColumns({
-        flag: F.col(value).isNull() & F.col("_fill").isNotNull(),
-        value: F.coalesce(F.col(value), F.col("_fill")),
-    }).drop("_fill")

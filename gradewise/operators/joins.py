@@ -21,10 +21,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys) -> "F.Column":
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
     """Join on shared key columns where NULL matches NULL, keeping one copy of each key."""
     keys = list(keys)
