@@ -124,8 +124,9 @@ def _template_rows(spark, templates, order, min_percent) -> DataFrame:
         words = sorted(set(text.split()), key=rank.__getitem__)
         needed = _needed(text, min_percent)
         rows += [(words[i], label, i, len(words), needed, words) for i in range(len(words) - needed + 1)]
-    return spark.createDataFrame(rows, "token string, label string, template_place int, template_size int, "
-                                       "needed int, template array<string>")
+    names = ("token", "label", "template_place", "template_size", "needed", "template")
+    literal = lambda row: F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)])
+    return spark.range(1).select(F.inline(F.array(*map(literal, rows))))
 
 
 def _spaces(text: Column) -> Column:
