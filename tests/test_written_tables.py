@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gradewise.plans import dashboard, jobs, models, quality
 from gradewise.plans.inputs import Inputs
 from gradewise.sources.csv_export import export_csv
+from gradewise.streaming import live
 from gradewise.streaming.versioned import VersionedTable
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +63,35 @@ def test_latent_classes_keep_scores_out_of_range(spark):
 def test_every_scored_cell_has_a_latent_label(spark, small):
     cells = models.scored_rows(Inputs(spark, small)).select(*models.CELL).distinct().count()
     assert models.consensus_em_labels(spark, small).count() == cells
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), keys=["id"], buckets=8)
+    add = lambda current, changed: changed if current is None else current.unionByName(changed)
+    assert table.merge(spark.range(40), 1, add)
+    assert table.merge(spark.range(40, 41), 2, add) and not table.merge(spark.range(9), 2, add)
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(41))
+    newest = [r["version"] for r in table._newest()]
+    assert newest.count(2) == 1 and newest.count(1) == 7
+    assert table.merge(spark.range(0), 3, add) and table.read().count() == 41
+
+
+def test_streams_resume_after_a_stop(spark, small, tmp_path):
+    inp = Inputs(spark, small)
+    ratings = inp.grader_ratings.persist()
+    inbox, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for half in (0, 1):
+        ratings.filter(F.pmod(F.hash("rating_id"), F.lit(2)) == half).coalesce(1).write.mode("append").parquet(inbox)
+        live.run_consensus(spark, inbox, inp.rubric_key, f"{state}/consensus", f"{state}/c1")
+        live.run_leaderboard(spark, inbox, inp, f"{state}/board", f"{state}/c2")
+        live.run_rating_counts(spark, inbox, f"{state}/counts", f"{state}/c3", watermark="10000 days")
+    ratings.unpersist()
+    whole = jobs.streaming_consensus(spark, small)
+    resumed = live.read_consensus(spark, f"{state}/consensus")
+    assert resumed.count() == whole.count() and resumed.exceptAll(whole).isEmpty()
+    board = dashboard.leaderboard_weight3(spark, small)
+    got = live.read_leaderboard(spark, f"{state}/board")
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in board.select(*got.columns).collect()],
+                     label="resumed leaderboard")
+    counted = VersionedTable(spark, f"{state}/counts").read().agg(F.sum("rows")).first()[0]
+    assert counted == inp.grader_ratings.filter("entered_at is not null").count()
