@@ -3,8 +3,9 @@
 Fixed rules catch texts that are too short or mostly repeat themselves. Other
 measures are judged against their own group: quantile sketches per language
 and source give each measure an upper fence. The sketches merge, so a
-language's fences, and those of all texts, come from the same sketches and
-stand in where a group has too few texts.
+language's fences, and those of all texts, come from the same sketches. They
+stand in where a group has too few texts, and bound the fences of the others:
+a source that is mostly junk is not its own yardstick.
 """
 
 from __future__ import annotations
@@ -18,11 +19,22 @@ from gradewise.session import materialize
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SEPARATORS = r"[\x20\x09-\x0D]+"
-#: Measures with an upper fence, and the least distance a fence keeps from the group's upper quantile.
-FENCED = {"symbol_share": 0.2, "dup_line_share": 0.5, "repeat_share": 0.35, "capital_share": 0.3}
+#: Measures with an upper fence, and by how much a single occurrence raises each in a text of this length.
+FENCED = {
+    "symbol_share": "1 / greatest(n_words, 1)",
+    "dup_line_share": "1 / greatest(n_lines, 1)",
+    "repeat_share": "6 / greatest(n_words, 1)",
+    "capital_share": "1 / greatest(word_chars, 1)",
+}
+#: How many capitals are usual depends on the language, so all texts together are no bound for them.
+BY_LANGUAGE = {"capital_share"}
 #: Groups of fewer texts use the fences of their language, or else those of all texts.
 MIN_GROUP = 100
-UPPER, MIDDLE, REACH = 0.75, 0.5, 4.0
+MIDDLE, UPPER, TAIL = 0.5, 0.75, 0.9
+#: How many spreads, and how many single occurrences, a text may lie above its group's upper quantile.
+REACH = 4.0
+#: What the tail may add to a fence at most; a tail further out may well be junk.
+TAIL_CREDIT = 0.1
 
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -35,7 +47,8 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     line), n_repeat_words (words inside 3-word windows that occur twice or more
     in the text), base_failed and kept. A text fails the fixed rules with fewer
     than `min_words` words or more than `max_repeat_percent` percent of them
-    repeated. Words are split at white space. A NULL text has no words. A NULL
+    repeated. It is also not kept if a measure lies beyond the group's fence by
+    more than a few single occurrences, which say little in a short text. Words are split at white space. A NULL text has no words. A NULL
     language or source is a group of its own. Repeated rows repeat their
     result; other columns are ignored.
     """
@@ -49,10 +62,10 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     judged = measured.withColumn("base_failed", failed)
-    fences = _fences(judged.filter("n_words > 0"))
+    fences = _fences(judged.filter("n_words > 0 and not base_failed"))
     outside = F.lit(False)
-    for name in FENCED:
-        outside = outside | F.coalesce(F.col(name) > F.col(f"{name}_fence"), F.lit(False))
+    for name, once in FENCED.items():
+        outside = outside | F.coalesce(F.col(name) > F.col(f"{name}_fence") + REACH * F.expr(once), F.lit(False))
     same = F.col("language").eqNullSafe(F.col("fence_language")) & F.col("source").eqNullSafe(F.col("fence_source"))
     return judged.join(fences, same, "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -115,8 +128,11 @@ def _shares() -> list[Column]:
 def _fences(judged: DataFrame) -> DataFrame:
     """An upper fence per measure for every language and source.
 
-    A fence lies REACH times the distance from the middle to the upper quantile
-    above the upper one, and never closer to it than the measure's least distance.
+    A fence lies REACH spreads above the upper quantile. The spread is the
+    distance from the middle to the upper quantile, or half of that to the tail
+    if more: most texts have no repeats at all, and only the tail shows how
+    many are usual. As the tail can be junk, it adds TAIL_CREDIT at most. No fence lies above that of its language, nor above that
+    of all texts for measures that do not depend on the language.
     """
     sketches = materialize(judged.groupBy("language", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in FENCED]))
@@ -124,19 +140,25 @@ def _fences(judged: DataFrame) -> DataFrame:
     by_language = sketches.groupBy("language").agg(F.sum("n").alias("n"), *merged)
     overall = sketches.agg(F.lit(True).alias("any"), *merged)
 
-    def fences(table: DataFrame, prefix: str, keys: list[Column], *more: Column) -> DataFrame:
-        upper = lambda name: F.kll_sketch_get_quantile_double(name, F.lit(UPPER))
-        spread = lambda name: upper(name) - F.kll_sketch_get_quantile_double(name, F.lit(MIDDLE))
-        return table.select(*keys, *more, *[
-            (upper(name) + F.greatest(REACH * spread(name), F.lit(least))).alias(f"{prefix}_{name}")
-            for name, least in FENCED.items()])
+    def fence(name: str) -> Column:
+        middle, upper, tail = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (MIDDLE, UPPER, TAIL))
+        return upper + F.greatest(REACH * (upper - middle), F.least(REACH * (tail - middle) / 2, F.lit(TAIL_CREDIT)))
 
-    own = fences(sketches, "own", [F.col("language").alias("fence_language"), F.col("source").alias("fence_source")],
+    def fences(table: DataFrame, prefix: str, *keys: Column) -> DataFrame:
+        return table.select(*keys, *[fence(name).alias(f"{prefix}_{name}") for name in FENCED])
+
+    own = fences(sketches, "own", F.col("language").alias("fence_language"), F.col("source").alias("fence_source"),
                  F.col("n"))
-    wider = fences(by_language, "language", [F.col("language").alias("wider")], F.col("n").alias("wider_n"))
+    wider = fences(by_language, "language", F.col("language").alias("wider"), F.col("n").alias("wider_n"))
     joined = own.join(wider, F.col("fence_language").eqNullSafe(F.col("wider")), "left").crossJoin(
-        F.broadcast(fences(overall, "all", [])))
-    return joined.select("fence_language", "fence_source", *[
-        F.when(F.col("n") >= MIN_GROUP, F.col(f"own_{name}"))
-        .when(F.col("wider_n") >= MIN_GROUP, F.col(f"language_{name}"))
-        .otherwise(F.col(f"all_{name}")).alias(f"{name}_fence") for name in FENCED])
+        F.broadcast(fences(overall, "all")))
+
+    def lowest(name: str) -> Column:
+        of_group = F.when(F.col("n") >= MIN_GROUP, F.col(f"own_{name}"))
+        of_language = F.when(F.col("wider_n") >= MIN_GROUP, F.col(f"language_{name}"))
+        of_all = F.col(f"all_{name}")
+        if name in BY_LANGUAGE:
+            return F.coalesce(F.least(of_group, of_language), of_all)
+        return F.least(of_group, of_language, of_all)
+
+    return joined.select("fence_language", "fence_source", *[lowest(name).alias(f"{name}_fence") for name in FENCED])

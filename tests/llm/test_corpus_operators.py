@@ -88,6 +88,30 @@ def test_quality_measures(spark):
     assert got[3]["n_repeat_words"] == 80 and not got[3]["kept"]
 
 
+def noisy(i, symbols):
+    """A made-up text of 100 different words, of which the first ones carry a symbol."""
+    return " ".join(f"#{i}x{j}" if j < symbols else f"{i}x{j}" for j in range(100))
+
+
+def judged_texts(spark, rows):
+    table = spark.createDataFrame([(i, noisy(i, symbols), lang, source) for i, (symbols, lang, source) in enumerate(rows)],
+                                  "doc_id long, text string, lang string, source string")
+    return {r["doc_id"]: r["kept"] for r in judge_quality(table).collect()}
+
+
+def test_quality_fences_follow_what_a_group_is_used_to(spark):
+    clean = judged_texts(spark, [(0, "en", "a")] * 150 + [(15, "en", "a"), (2, "en", "a")])
+    assert not clean[150] and clean[151] and all(clean[i] for i in range(150))
+    used = judged_texts(spark, [(i % 20, "en", "a") for i in range(150)])
+    assert all(used.values())
+
+
+def test_quality_fences_are_not_lifted_by_a_source_or_language_of_junk(spark):
+    rows = [(0, "en", "good")] * 700 + [(60, "en", "bad")] * 90 + [(0, "en", "bad")] * 30 + [(60, "xx", "bad")] * 110
+    kept = judged_texts(spark, rows)
+    assert all(kept[i] == (symbols == 0) for i, (symbols, _, _) in enumerate(rows))
+
+
 def test_languages_with_held_out_and_missing_labels(spark):
     rng = np.random.default_rng(1)
     syllables = {"en": ["the", "ing", "tion", "wh"], "de": ["sch", "ung", "ein", "ü"]}
