@@ -3,7 +3,9 @@
 A spaced seed is a window of words of which a fixed mask ignores some. Its hash
 stays the same when an ignored word is replaced, so with several masks a
 changed passage still meets its benchmark item somewhere. Every meeting fixes
-how the two texts line up; along that line their words are compared one by one.
+how the two texts line up; along that whole line their words are compared one
+by one, and the best stretch is kept. Items shorter than a seed are found as
+exact copies.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 
 from gradewise.llm.words import PUNCTUATION, mix, pieces, span_hashes, text_buffer, word_spans
 
-#: Which of eight words in a row each seed reads.
-MASKS = ("11101101", "11011011", "10110111", "11110110")
+#: Which of eight words in a row each seed reads; each of the eight is ignored by one of them.
+MASKS = ("11101101", "11011011", "10110111", "11110110", "01111011")
 #: Benchmark words sent to the tasks at a time; a larger benchmark takes several passes.
 BLOCK_WORDS = 1_000_000
 _STEP = np.uint64(0xA24BAED4963EE407)
@@ -29,14 +31,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                        min_words: int = 13, min_percent: int = 80) -> DataFrame:
     """Find stretches that documents share with benchmark items.
 
-    A stretch counts if it begins and ends with a seed's meeting, has at least
-    `min_words` words (or the whole item, if that is shorter but holds a seed)
-    and at least `min_percent` percent of its words equal the item's at the
-    same places. Words are digits, ASCII letters (A-Z read as a-z) and
+    A stretch counts if it is the whole item or has at least `min_words` words
+    from one equal word to another, and at least `min_percent` percent of its
+    words equal the item's at the same places. Of an item with fewer than eight
+    words, all must be equal. Words are digits, ASCII letters (A-Z read as a-z) and
     non-ASCII characters. Returns one row per document row and item found:
-    the id, item, first_word and last_word (in the document, from 0),
-    matched_words and item_words. Documents without a find, NULL and empty
-    texts have no row; an item of fewer than eight words is never found.
+    the id, item, first_word and last_word (the outermost equal words of the
+    stretch with most of them, in the document, from 0), matched_words and
+    item_words. Documents without a find, NULL and empty texts have no row.
     Repeated rows repeat their finds; other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -78,8 +80,20 @@ def _seed_table(items: list, texts: list[str]) -> dict:
         codes.append(code)
         places.append(place)
     codes, places = np.concatenate(codes), np.concatenate(places)
+    table = {"items": items, "words": words, "at": at, "owner": owner, **_sorted_seeds(codes, places)}
+    sizes = np.diff(at)
+    table["short"] = {}
+    for size in range(1, len(MASKS[0])):
+        if (sizes == size).any():
+            code, place = seeds(words, at, "1" * size)
+            whole = sizes[owner[place]] == size
+            table["short"][size] = table | _sorted_seeds(code[whole], place[whole])
+    return table
+
+
+def _sorted_seeds(codes: np.ndarray, places: np.ndarray) -> dict:
     order = np.argsort(codes, kind="stable")
-    return {"items": items, "words": words, "at": at, "owner": owner, "codes": codes[order], "places": places[order]}
+    return {"codes": codes[order], "places": places[order]}
 
 
 def seeds(words: np.ndarray, at: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -113,16 +127,28 @@ def _search(batches, block: dict, names: list[str], min_words: int, min_percent:
                 maybe = known[(code >> np.uint64(42)).astype(np.int64)]
                 lines.append(_meetings(code[maybe], place[maybe], block))
             lines = np.concatenate(lines)
-            if len(lines):
-                text = np.searchsorted(at, lines[:, 0], side="right") - 1
-                finds = _stretches(lines, text, words, block, min_words, min_percent)
-                if finds:
-                    text, item, low, high, matched, size = (np.array(x) for x in zip(*finds))
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column("id").take(pa.array(first + text)),
-                        pa.array([block["items"][i] for i in item]),
-                        pa.array(low - at[text]), pa.array(high - at[text]), pa.array(matched), pa.array(size),
-                    ], names=[*names, "first_word", "last_word", "matched_words", "item_words"])
+            finds = _stretches(lines, words, at, block, min_words, min_percent) if len(lines) else []
+            for size, table in block["short"].items():
+                finds += _copies(*seeds(words, at, "1" * size), at, size, table)
+            if finds:
+                text, item, low, high, matched, size = (np.array(x) for x in zip(*finds))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("id").take(pa.array(first + text)),
+                    pa.array([block["items"][i] for i in item]),
+                    pa.array(low - at[text]), pa.array(high - at[text]), pa.array(matched), pa.array(size),
+                ], names=[*names, "first_word", "last_word", "matched_words", "item_words"])
+
+
+def _copies(code: np.ndarray, place: np.ndarray, at: np.ndarray, size: int, table: dict) -> list[tuple]:
+    """The first exact copy per text of every item of `size` words."""
+    lines = _meetings(code, place, table)
+    text = np.searchsorted(at, lines[:, 0], side="right") - 1
+    item = table["owner"][lines[:, 1]]
+    order = np.lexsort((lines[:, 0], item, text))
+    text, item, low = text[order], item[order], lines[order, 0]
+    new = np.ones(len(text), dtype=bool)
+    new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0)
+    return [(int(t), int(i), int(a), int(a) + size - 1, size, size) for t, i, a in zip(text[new], item[new], low[new])]
 
 
 def _meetings(code: np.ndarray, place: np.ndarray, block: dict) -> np.ndarray:
@@ -133,21 +159,42 @@ def _meetings(code: np.ndarray, place: np.ndarray, block: dict) -> np.ndarray:
     return np.stack([np.repeat(place, count), block["places"][np.repeat(low, count) + within]], axis=1)
 
 
-def _stretches(lines, text, words, block, min_words, min_percent) -> list[tuple]:
+def _stretches(lines, words, at, block, min_words, min_percent) -> list[tuple]:
     """The best stretch per text and item, over all ways that their seeds line them up."""
+    text = np.searchsorted(at, lines[:, 0], side="right") - 1
     shift = lines[:, 0] - lines[:, 1]
     item = block["owner"][lines[:, 1]]
-    order = np.lexsort((lines[:, 0], shift, item, text))
-    lines, text, item, shift = lines[order], text[order], item[order], shift[order]
-    new = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0)) + 1
+    order = np.lexsort((shift, item, text))
+    text, item, shift = text[order], item[order], shift[order]
+    new = np.ones(len(text), dtype=bool)
+    new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0)
     best: dict[tuple, tuple] = {}
-    for a, b in zip([0, *new], [*new, len(lines)]):
-        size = int(block["at"][item[a] + 1] - block["at"][item[a]])
-        low, high = int(lines[a, 0]), int(lines[b - 1, 0]) + len(MASKS[0])
-        same = words[low:high] == block["words"][low - shift[a]:high - shift[a]]
-        matched = int(same.sum())
-        if high - low >= min(min_words, size) and 100 * matched >= min_percent * (high - low):
-            key = int(text[a]), int(item[a])
-            if matched > best.get(key, (0,) * 6)[4]:
-                best[key] = (*key, low, high - 1, matched, size)
+    for t, i, by in zip(text[new].tolist(), item[new].tolist(), shift[new].tolist()):
+        start, end = int(block["at"][i]), int(block["at"][i + 1])
+        low, high = max(int(at[t]), start + by), min(int(at[t + 1]), end + by)
+        found = best_stretch(words[low:high] == block["words"][low - by:high - by], end - start, min_words, min_percent)
+        if found and found[2] > best.get((t, i), (0,) * 6)[4]:
+            best[t, i] = (t, i, low + found[0], low + found[1], found[2], end - start)
     return list(best.values())
+
+
+def best_stretch(same: np.ndarray, item_words: int, min_words: int, min_percent: int) -> tuple[int, int, int] | None:
+    """The first and last equal word, and their number, of the stretch with most equal words that counts.
+
+    `same` tells which words are equal where a text and an item of
+    `item_words` words overlap.
+    """
+    equal = np.flatnonzero(same)
+    if not len(equal):
+        return None
+    if len(same) == item_words and 100 * len(equal) >= min_percent * item_words:
+        return int(equal[0]), int(equal[-1]), len(equal)
+    # A stretch has enough equal words if this sum is no lower behind it than before it.
+    total = np.concatenate([[0], np.cumsum(np.where(same, 100 - min_percent, -min_percent))])
+    # For every last word, the earliest first word is best, as it leaves out no equal word.
+    first = np.searchsorted(-np.minimum.accumulate(total), -total[equal + 1], side="left")
+    first = np.searchsorted(equal, first)
+    matched = np.arange(len(equal)) - first + 1
+    matched[equal - equal[first] + 1 < min_words] = 0
+    last = int(matched.argmax())
+    return (int(equal[first[last]]), int(equal[last]), int(matched[last])) if matched[last] else None

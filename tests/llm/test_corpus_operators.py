@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradewise.llm.chat_format import format_conversations, masked_text, read_turns
 from gradewise.llm.components import connected_components
-from gradewise.llm.decontamination import find_contamination
+from gradewise.llm.decontamination import best_stretch, find_contamination
 from gradewise.llm.language_id import identify_languages, web_evidence
 from gradewise.llm.license_scan import scan_licenses
 from gradewise.llm.near_duplicates import near_duplicates
@@ -216,6 +216,27 @@ def test_benchmark_passages_with_changed_words(spark):
     assert got == {0: (5, 60, 89, 30, 30), 1: (5, 60, 89, 28, 30)}
 
 
+def test_benchmark_copies_in_part_with_changed_ends_and_short(spark):
+    long, twelve, eight, short = WORDS[:60], WORDS[100:112], WORDS[120:128], WORDS[130:133]
+    texts = [edited(long, set(range(20, 52))), edited(twelve, {0}), edited(eight, {0}), ["x", *short, "y", *short],
+             edited(short, {1}), long[:12], ["x", *edited(twelve, {11}), "y"]]
+    benchmark = spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate([long, twelve, eight, short])], "item_id long, text string")
+    found = find_contamination(documents(spark, [" ".join(t) for t in texts]), benchmark)
+    assert {r["doc_id"]: tuple(r)[1:] for r in found.collect()} == {
+        0: (0, 0, 19, 20, 60), 1: (1, 1, 11, 11, 12), 2: (2, 1, 7, 7, 8), 3: (3, 1, 3, 3, 3), 6: (1, 1, 11, 11, 12)}
+
+
+def test_best_stretch_equals_brute_force():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        same = rng.random(rng.integers(1, 40)) < rng.choice([0.5, 0.8, 0.9])
+        counts = [int(same[a:b].sum()) for a in range(len(same)) for b in range(a + 5, len(same) + 1)
+                  if same[a] and same[b - 1] and 100 * same[a:b].sum() >= 80 * (b - a)]
+        found = best_stretch(same, 100, 5, 80)
+        assert (found[2] if found else 0) == max(counts, default=0)
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, scan_licenses, judge_quality, identify_languages, shard_documents])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, []).limit(0)).count() == 0
