@@ -1,10 +1,10 @@
-"""Find licence notices: exact phrases, and text lines that contain most words of a notice.
+"""Find licence notices: exact phrases, and passages that contain most words of a notice.
 
-The second search is an exact set-similarity join between the lines of all
-documents and a table of notice templates. Tokens are ordered by how many
-lines hold them, rarest first. A line can only hold enough of a template if
-the first few tokens of both meet; length and position bounds drop most other
-pairs before the remaining ones are counted in full.
+The second search is an exact set-similarity join between the passages of all
+documents and a table of notice templates. Line breaks do not matter, as notices
+are often wrapped. Template words are ordered by how many documents hold them,
+rarest first. A passage can only hold enough of a template if it has one of the
+template's first few words, so only the surroundings of these are compared.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ TEMPLATES = (
 
 #: What separates words: every ASCII character but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SEPARATORS_IN_LINE = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A passage may be so many times as long as the template, for words put in between.
+STRETCH = 2
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -55,39 +56,25 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     phrase stands), first_word and last_word (the smallest and largest word
     index at which one starts, from 0; NULL without any), base_labels and
     labels (distinct, sorted, comma-joined; `labels` adds those of templates
-    of which one line holds at least `min_percent` percent of the distinct
-    words, and of several on a line only the fullest) and score (1 for a phrase, else the largest share of a template
-    found, else 0). A NULL or empty text has no words and no labels. Repeated
+    of which a passage holds at least `min_percent` percent of the distinct
+    words, unless the same passage fits another template better) and score (1 for a phrase, else the largest share of a template found, else 0).
+    A passage is at most twice as long as the template. A NULL or empty text has no words and no labels. Repeated
     rows repeat their result; other columns are ignored.
     """
-    order = _token_order(docs.select(F.col(text_column).alias("text")), templates)
-    table = _template_rows(docs.sparkSession, templates, order, min_percent)
-    fewest = min(_needed(text, min_percent) for _, text in templates)
-    lines = F.split(F.regexp_replace(F.lower("text"), SEPARATORS_IN_LINE, " "), "\n")
-    held = F.filter(F.transform(lines, lambda line: _template_words(line, order)), lambda x: F.size(x) >= fewest)
-    rows = (docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-            .select("id", held.alias("lines"),
-                    F.regexp_replace(F.lower("text"), SEPARATORS, "  ").alias("words"))
-            .select("id", "lines", F.concat(F.lit(" "), F.trim("words"), F.lit(" ")).alias("words"))
-            .withColumn("n_words", F.when(F.length("words") > 2, (_spaces(F.col("words")) / 2).cast("long"))
-                        .otherwise(F.lit(0).cast("long")))
-            .select("id", "lines", "n_words", *_phrase_columns(phrases))
-            .withColumn("row", F.monotonically_increasing_id()))
-    tokens = (rows.select("row", F.explode("lines").alias("line"))
-              .select("row", "line", F.posexplode(F.slice("line", F.lit(1), F.size("line") - (fewest - 1))))
-              .withColumnRenamed("pos", "place").withColumnRenamed("col", "token"))
-    size = F.size("line")
-    pairs = tokens.join(F.broadcast(table), "token").filter(
-        (size >= F.col("needed")) & (F.col("place") <= size - F.col("needed"))
-        & (1 + F.least(F.col("template_size") - 1 - F.col("template_place"), size - 1 - F.col("place"))
-           >= F.col("needed")))
-    common = F.size(F.array_intersect("line", "template"))
-    matches = (pairs.withColumn("share", common / F.col("template_size"))
-               .filter(common >= F.col("needed")).groupBy("row", "line")
-               .agg(F.collect_set(F.struct("share", "label")).alias("matches"), F.max("share").alias("share")))
-    closest = F.transform(F.filter("matches", lambda m: m["share"] == F.col("share")), lambda m: m["label"])
-    found = matches.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(closest))).alias("found"),
-                                       F.max("share").alias("share"))
+    order = _token_order(docs.select(_spaced_words(F.col(text_column)).alias("words")), templates)
+    table, rare = _template_rows(docs.sparkSession, templates, order, min_percent)
+    texts = (docs.select(F.col(id_column).alias("id"), _spaced_words(F.col(text_column)).alias("words"))
+             .withColumn("row", F.monotonically_increasing_id()))
+    rows = (texts.withColumn("n_words", F.when(F.length("words") > 2, (_spaces(F.col("words")) / 2).cast("long"))
+                             .otherwise(F.lit(0).cast("long")))
+            .select("row", "id", "n_words", *_phrase_columns(phrases)))
+    reach = STRETCH * max(len(text.split()) for _, text in templates)
+    near = (texts.select("row", _word_list(F.col("words")).alias("words"))
+            .filter(F.arrays_overlap("words", F.array(*map(F.lit, rare))))
+            .select("row", F.explode(_surroundings(F.col("words"), rare, reach)).alias("spot"))
+            .select("row", "spot.*"))
+    found = (_passages(near.join(F.broadcast(table), "token")).groupBy("row")
+             .agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
     labels = F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>"))))
     return rows.join(found, "row", "left").select(
         F.col("id").alias(id_column), "n_words", "n_base", "first_word", "last_word",
@@ -99,34 +86,71 @@ def _needed(template: str, min_percent: int) -> int:
     return math.ceil(len(set(template.split())) * min_percent / 100)
 
 
-def _template_words(line: Column, order: Sequence[str]) -> Column:
-    """The distinct template words of a line, in the order given."""
-    return F.array_intersect(F.array(*map(F.lit, order)), F.split(line, " "))
+def _spaced_words(text: Column) -> Column:
+    """The words of a text in lower case, each with a space on either side."""
+    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, "  ")
+    return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
+
+
+def _word_list(words: Column) -> Column:
+    return F.split(F.trim(words), "  ")
+
+
+def _surroundings(words: Column, rare: Sequence[str], reach: int) -> Column:
+    """For each of the rare words in a text: the word, the words around it, and its place among them."""
+    places = F.filter(F.transform(words, lambda word, i: F.struct(word.alias("token"), i.alias("place"))),
+                      lambda x: x["token"].isin(list(rare)))
+    start = lambda x: F.greatest(x["place"] - (reach - 1), F.lit(0))
+    return F.transform(places, lambda x: F.struct(
+        x["token"].alias("token"), F.slice(words, start(x) + 1, F.lit(2 * reach - 1)).alias("near"),
+        (x["place"] - start(x)).alias("at")))
+
+
+def _passages(pairs: DataFrame) -> DataFrame:
+    """The pairs of surroundings and template in which a passage around the rare word holds enough of the template."""
+    common = lambda start, size: F.size(F.array_intersect(F.slice("near", start + 1, size), "template"))
+    starts = F.filter(F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)), F.col("at")),
+                      lambda start: F.array_contains("template", F.get("near", start)))
+    counted = F.transform(starts, lambda start: F.struct(common(start, F.col("width")).alias("common"), start.alias("start")))
+    size_from = lambda start: F.get(F.filter(
+        F.sequence(F.col("most"), F.col("width")), lambda size: common(start, size) == F.col("most")), F.lit(0))
+    shortest = F.array_min(F.transform(F.filter("counted", lambda x: x["common"] == F.col("most")), lambda x: F.struct(
+        size_from(x["start"]).alias("size"), x["start"].alias("start"))))
+    # Of two templates with as many words in the passage, the shorter one is the fuller.
+    rank = lambda template: F.struct(F.size(F.array_intersect("passage", template)), -F.size(template))
+    fuller = F.exists("templates", lambda other: rank(other) > rank(F.col("template")))
+    return (pairs.filter(F.size(F.array_intersect("near", "template")) >= F.col("needed"))
+            .withColumn("counted", counted).withColumn("most", F.array_max("counted")["common"])
+            .filter(F.col("most") >= F.col("needed")).withColumn("best", shortest)
+            .withColumn("passage", F.slice("near", F.col("best.start") + 1, F.col("best.size")))
+            .filter(~fuller).select("row", "label", (F.col("most") / F.size("template")).alias("share")))
 
 
 def _token_order(texts: DataFrame, templates) -> list[str]:
-    """The templates' words by the number of lines that hold them, rarest first.
+    """The templates' words by the number of texts that hold them, rarest first.
 
     One small row per template word comes back; the counts cover all texts.
     """
     words = sorted({w for _, text in templates for w in text.split()})
-    lines = texts.select(F.explode(F.split(F.regexp_replace(F.lower("text"), SEPARATORS_IN_LINE, " "), "\n")).alias("line"))
-    counts = lines.select(F.explode(_template_words(F.col("line"), words)).alias("token")).groupBy("token").count()
-    held = {r["token"]: r["count"] for r in counts.collect()}
-    return sorted(words, key=lambda w: (held.get(w, 0), w))
+    held = F.array_intersect(F.array(*map(F.lit, words)), _word_list(F.col("words")))
+    counts = texts.select(F.explode(held).alias("token")).groupBy("token").count()
+    held_by = {r["token"]: r["count"] for r in counts.collect()}
+    return sorted(words, key=lambda w: (held_by.get(w, 0), w))
 
 
-def _template_rows(spark, templates, order, min_percent) -> DataFrame:
-    """One row for each token in a template's prefix, which any match must meet."""
+def _template_rows(spark, templates, order, min_percent) -> tuple[DataFrame, list[str]]:
+    """One row for each of a template's rarest words, one of which any match must hold; and these words."""
     rank = {w: i for i, w in enumerate(order)}
+    sets = [sorted(set(text.split()), key=rank.__getitem__) for _, text in templates]
     rows = []
-    for label, text in templates:
-        words = sorted(set(text.split()), key=rank.__getitem__)
+    for (label, text), words in zip(templates, sets):
         needed = _needed(text, min_percent)
-        rows += [(words[i], label, i, len(words), needed, words) for i in range(len(words) - needed + 1)]
-    names = ("token", "label", "template_place", "template_size", "needed", "template")
+        rivals = [other for other in sets if len(set(other) & set(words)) >= needed]
+        rows += [(word, label, needed, STRETCH * len(text.split()), words, rivals)
+                 for word in words[:len(words) - needed + 1]]
+    names = ("token", "label", "needed", "width", "template", "templates")
     literal = lambda row: F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)])
-    return spark.range(1).select(F.inline(F.array(*map(literal, rows))))
+    return spark.range(1).select(F.inline(F.array(*map(literal, rows)))), sorted({row[0] for row in rows})
 
 
 def _spaces(text: Column) -> Column:

@@ -77,6 +77,19 @@ def test_license_phrases_and_templates(spark):
     assert got[5][4:] == ("", "gpl-3", 1.0) and got[6][:5] == (4, 1, 0, 0, "apache-2")
 
 
+def test_wrapped_and_neighbouring_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files")
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that")
+    gpl, lesser = (f"licensed under the GNU {kind}General Public License version 3" for kind in ("", "Lesser "))
+    texts = [mit, bsd, f"{mit} {bsd} {gpl}".replace("\n", " "), lesser, f"{lesser}. {gpl}", f"{gpl}, {lesser}",
+             "licensed under a Creative Commons Attribution\nNonCommercial 4.0 International License",
+             "permission is hereby granted " + "x " * 40 + "free of charge to any person obtaining a copy of this software"]
+    got = [r["labels"] for r in scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == ["mit", "bsd", "bsd,gpl-3,mit", "lgpl-3", "gpl-3,lgpl-3", "gpl-3,lgpl-3", "cc-by-nc", ""]
+
+
 def test_quality_measures(spark):
     text = "a b c a b c\nline one\n\nline one\n# $x " + " ".join(WORDS[:60])
     got = judge_quality(documents(spark, [text, None, "", "ab " * 80])).orderBy("doc_id").collect()
