@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gradewise.llm.chat_format import format_conversations, masked_text, read_turns
 from gradewise.llm.components import connected_components
 from gradewise.llm.decontamination import best_stretch, find_contamination
@@ -250,6 +251,17 @@ def test_best_stretch_equals_brute_force():
         assert (found[2] if found else 0) == max(counts, default=0)
 
 
+def test_pipeline_decides_by_row_where_ids_are_missing_or_shared(spark, tmp_path):
+    good, other, leak = (" ".join(WORDS[i:i + 80]) for i in (0, 100, 200))
+    rows = [(None, "too short"), (None, good), (3, "too short"), (3, other), (3, other), (2, other), (None, leak)]
+    docs = spark.createDataFrame([(i, t, "en", "host") for i, t in rows], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_copies,
+                  corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {(r["doc_id"], r["text"]) for r in docs.collect()} == {(None, good), (2, other)} and docs.count() == 2
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, scan_licenses, judge_quality, identify_languages, shard_documents])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, []).limit(0)).count() == 0
