@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.llm.alignment import align_tokenizers
 from gradewise.llm.decontamination import find_contamination
+from gradewise.llm.encoders import byte_encoder, piece_encoder
 from gradewise.llm.language_id import identify_languages
 from gradewise.llm.license_scan import scan_licenses
 from gradewise.llm.near_duplicates import near_duplicates
+from gradewise.llm.packing import pack, token_pieces
+from gradewise.llm.phrases import mine_phrases
 from gradewise.llm.quality_rules import judge_quality
 from gradewise.llm.segmentation import decode_pieces, read_vocabulary, sample_segmentations
 from gradewise.llm.sharding import shard_documents
@@ -70,3 +74,23 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the item and the place."""
     return find_contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of 2048 tokens, and a checksum of its ids."""
+    parts = token_pieces(_read(spark, folder, "documents"), byte_encoder(specials=True), capacity=2048)
+    placed = pack(parts.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32",
+                         "sequence_id", "offset")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best, among those found 30 times or more."""
+    return mine_phrases(_read(spark, folder, "documents"), min_count=30, top=2000)
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How well two public tokenizers' ids match in every document, with a digest of the alignment."""
+    aligned = align_tokenizers(_read(spark, folder, "documents"), byte_encoder(), piece_encoder())
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("alignment")
