@@ -14,8 +14,9 @@ what is sent to the tasks is bounded, whatever the vocabularies.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +31,15 @@ from gradewise.session import materialize, work_dir, written
 
 #: White space other than the space itself, as byte-level encoders know it.
 OTHER_SPACES = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Texts without these are single words between spaces.
+IRREGULAR = re.compile(f"[ {OTHER_SPACES}] | \\Z")
 #: A space and what follows, up to the next space that comes after something else. No token crosses such units.
 #: A last single space stays with its unit, as piece encoders read nothing in a text of one added space.
 UNIT = re.compile(f" [ {OTHER_SPACES}]*(?:[^ {OTHER_SPACES}]+(?:[{OTHER_SPACES}][ {OTHER_SPACES}]*)?)*(?: \\Z)?")
 #: Text bytes handled at a time.
 READ_BYTES = 4 << 20
+#: Distinct units that a task remembers before it starts anew.
+UNITS_HELD = 400_000
 #: Pairs whose counts go to the tasks at a time, at 17 bytes each.
 PAIRS_A_BLOCK = 4_000_000
 
@@ -114,8 +119,38 @@ class Links(NamedTuple):
     times: np.ndarray
 
 
+class Units:
+    """Numbers the distinct units of texts as they come, so that a task works on each once.
+
+    Units are kept without the space that starts them all.
+    """
+
+    def __init__(self, whole: bool = False):
+        self.whole = whole
+        self.seen: dict[str, int] = {}
+
+    def _split(self, text: str | None) -> list[str]:
+        if not text:
+            return []
+        if self.whole:
+            return [text]
+        if IRREGULAR.search(" " + text):
+            return [unit[1:] for unit in UNIT.findall(" " + text)]
+        return text.split(" ")
+
+    def read(self, texts: list[str | None]) -> tuple[int, list[str], np.ndarray, np.ndarray]:
+        """How many numbered units still count, the new ones, and the units of each text as numbers with n + 1 offsets."""
+        if not self.seen or len(self.seen) > UNITS_HELD:
+            self.seen = defaultdict(count().__next__)
+        known = len(self.seen)
+        parts = [self._split(text) for text in texts]
+        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int64)
+        numbers = np.fromiter(map(self.seen.__getitem__, chain.from_iterable(parts)), dtype=np.int64, count=offsets[-1])
+        return known, list(islice(self.seen, known, None)), numbers, offsets
+
+
 class Aligner:
-    """Splits texts in units and aligns each distinct one once."""
+    """Aligns units, each of which both encoders read behind a space."""
 
     def __init__(self, left: ByteEncoder, right: PieceEncoder):
         self.left, self.right = left, right
@@ -125,25 +160,14 @@ class Aligner:
         self.whole = any(b" " in piece.lstrip(b" ") for piece in self.right_bytes)
         self.names = [f"{i}{end}" for end in ",|;" for i in range(max(len(self.left_bytes), len(self.right_bytes)))]
 
-    def units(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The distinct units of the texts, and the units of each text as numbers with n + 1 offsets."""
-        seen: dict[str, int] = {}
-        found, counts = [], []
-        for text in texts:
-            parts = ([" " + text] if self.whole else UNIT.findall(" " + text)) if text else []
-            found.append([seen.setdefault(part, len(seen)) for part in parts])
-            counts.append(len(parts))
-        return (list(seen), np.fromiter(chain.from_iterable(found), dtype=np.int64, count=sum(counts)),
-                np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]))
-
-    def align(self, units: list[str]) -> Links:
-        """Align distinct units, each of which starts with a space."""
-        left, right = self.left.encode(units), self.right.encode([unit[1:] for unit in units])
-        ok = np.array([b"".join([self.right_bytes[i] for i in ids.tolist()]) == unit.encode()
-                       for unit, ids in zip(units, right)], dtype=bool)
-        left, right = ([ids if fine else ids[:0] for ids, fine in zip(side, ok)] for side in (left, right))
-        n_a, n_b = (np.array([len(ids) for ids in side], dtype=np.int64) for side in (left, right))
-        a, b = (np.concatenate([np.zeros(0, np.uint32), *side]).astype(np.int64) for side in (left, right))
+    def align(self, units: list[str], written: bool = True) -> Links:
+        """Align distinct units; without texts unless `written`."""
+        left, right = self.left.encode([" " + unit for unit in units]), self.right.encode(units)
+        ok = self._restored(units, left, right)
+        if not ok.all():
+            left, right = ([ids if fine else [] for ids, fine in zip(side, ok)] for side in (left, right))
+        n_a, n_b = (np.fromiter(map(len, side), dtype=np.int64, count=len(side)) for side in (left, right))
+        a, b = (np.fromiter(chain.from_iterable(side), dtype=np.int64, count=n.sum()) for side, n in ((left, n_a), (right, n_b)))
         # Units stand one after the other, so ends are bytes of one long text, in which each unit ends for both.
         end_a, end_b = np.cumsum(self.left_sizes[a]), np.cumsum(self.right_sizes[b])
         ends = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), dtype=bool)
@@ -151,9 +175,19 @@ class Aligner:
         last_a, last_b = ends[1, end_a], ends[0, end_b]
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         n_groups = np.diff(np.concatenate([[0], np.cumsum(last_a)])[np.concatenate([[0], np.cumsum(n_a)])])
-        return Links(ok, n_a, n_b, n_groups, self._written(a, b, group_a, group_b, last_a, last_b, n_a + n_b),
+        texts = self._written(a, b, group_a, group_b, last_a, last_b, n_a + n_b) if written else []
+        return Links(ok, n_a, n_b, n_groups, texts,
                      *_linked(a, b, group_a, group_b, np.concatenate([[0], np.cumsum(n_groups)])))
 
+    def _restored(self, units: list[str], left: list[list[int]], right: list[list[int]]) -> np.ndarray:
+        """Which units both encoders restore byte for byte."""
+        expected = [b" " + unit.encode() for unit in units]
+        ok = np.ones(len(units), dtype=bool)
+        for side, names in ((left, self.left_bytes), (right, self.right_bytes)):
+            ok &= np.fromiter((b"".join([names[i] for i in ids]) == unit for ids, unit in zip(side, expected)),
+                              dtype=bool, count=len(units))
+        return ok
+
     def _written(self, a, b, group_a, group_b, last_a, last_b, sizes) -> list[str]:
         """Each unit's groups as `a1,a2|b1;a3|b2,b3;`."""
         names = len(self.names) // 3
@@ -181,10 +215,9 @@ def _linked(a, b, group_a, group_b, unit_groups) -> tuple[np.ndarray, ...]:
     return np.searchsorted(group_a[at_a], unit_groups), a[at_a], b[at_b], times_a[at_a] * times_b[at_b]
 
 
-def _rows(offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows between the offsets of each wanted entry, one entry after the other, and how many each has."""
-    size = np.diff(offsets)[wanted]
-    return np.arange(size.sum()) + np.repeat(offsets[wanted] - (np.cumsum(size) - size), size), size
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -195,31 +228,41 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def linked_pairs(docs: DataFrame, left: ByteEncoder, right: PieceEncoder, text_column: str = "text") -> DataFrame:
     """Pairs of ids (key: a * 2**32 + b) with the number of documents that link them, added up within each task."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(left, right)
+        units = Units(aligner.whole)
 
         def found() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first, end, _, _ in pieces(batch.column(0), READ_BYTES):
-                    units, numbers, offsets = aligner.units(batch.column(0).slice(first, end - first).to_pylist())
-                    links = aligner.align(units)
-                    keep = _restored(links, numbers, offsets)
-                    document = np.repeat(np.arange(len(keep)), np.diff(offsets))
-                    distinct = np.unique((document << 32 | numbers)[keep[document]])
-                    rows, size = _rows(links.first, distinct & 0xFFFFFFFF)
-                    pairs, number = np.unique(links.a << 32 | links.b, return_inverse=True)
-                    linked = np.unique(np.repeat(distinct >> 32, size) << 32 | number[rows])
-                    n = np.bincount(linked & 0xFFFFFFFF, minlength=len(pairs))
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs[n > 0]), pa.array(n[n > 0].astype(np.int64))], ["key", "n"])
+            ok, sizes, pairs = np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for texts in _texts(batches):
+                known, new, numbers, offsets = units.read(texts)
+                links = aligner.align(new, written=False)
+                pairs = np.concatenate([pairs[:sizes[:known].sum()], links.a << 32 | links.b])
+                ok, sizes = np.concatenate([ok[:known], links.ok]), np.concatenate([sizes[:known], np.diff(links.first)])
+                keep = _sums(~ok[numbers], offsets) == 0
+                document = np.repeat(np.arange(len(keep)), np.diff(offsets))
+                distinct = _distinct((document << 32 | numbers)[keep[document]])
+                yield _document_counts(distinct >> 32, distinct & 0xFFFFFFFF, np.concatenate([[0], np.cumsum(sizes)]), pairs)
 
         return added_up(found())
 
-    return docs.select(F.col(text_column).cast("string")).mapInArrow(count, "key long, n long")
+    return docs.select(F.col(text_column).cast("string")).mapInArrow(count_pairs, "key long, n long")
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str | None]]:
+    for batch in batches:
+        for first, end, _, _ in pieces(batch.column(0), READ_BYTES):
+            yield batch.column(0).slice(first, end - first).to_pylist()
 
 
-def _restored(links: Links, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts all of whose units both tokenizers restore."""
-    return _sums(~links.ok[numbers], offsets) == 0
+def _document_counts(document: np.ndarray, unit: np.ndarray, first: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    """How many documents hold each pair, given their distinct units and the pairs of unit i from first[i] on."""
+    size = np.diff(first)[unit]
+    rows = np.arange(size.sum()) + np.repeat(first[unit] - (np.cumsum(size) - size), size)
+    keys, number = np.unique(pairs, return_inverse=True)
+    linked = _distinct(np.repeat(document, size) * len(keys) + number[rows])
+    n = np.bincount(linked % max(1, len(keys)), minlength=len(keys))
+    return pa.RecordBatch.from_arrays([pa.array(keys[n > 0]), pa.array(n[n > 0].astype(np.int64))], ["key", "n"])
 
 
 class Counts(NamedTuple):
@@ -306,22 +349,31 @@ def _rated(left: ByteEncoder, right: PieceEncoder, counts: Counts | None, number
     """A function over (id, text, and a row number if `numbered`) that aligns texts and looks up the counts of their links."""
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(left, right)
+        units = Units(aligner.whole)
+        values, written = np.zeros((7, 0), dtype=np.int64), []
         for batch in batches:
             for first, end, _, _ in pieces(batch.column(1), READ_BYTES):
                 part = batch.slice(first, end - first)
-                units, numbers, offsets = aligner.units(part.column(1).to_pylist())
-                links = aligner.align(units)
-                found = counts.index.find((links.a << 32 | links.b).view(np.uint64)) if counts else np.full(len(links.a), -1)
-                known = np.where(found >= 0, links.times, 0)
-                per_unit = [links.n_a, links.n_b, links.n_groups] + [_sums(values, links.first) for values in (
-                    known, *((known * counts.best[found], known * counts.documents[found]) if counts else (known, known)))]
-                keep = _restored(links, numbers, offsets)
-                sums = [pa.array(np.where(keep, _sums(values[numbers], offsets), 0)) for values in per_unit]
+                known, new, numbers, offsets = units.read(part.column(1).to_pylist())
+                links = aligner.align(new)
+                values = np.concatenate([values[:, :known], _measures(links, counts)], axis=1)
+                written[known:] = links.text
+                lost, *sums = (_sums(row[numbers], offsets) for row in values)
                 ids, bounds = numbers.tolist(), offsets.tolist()
-                texts = ["".join([links.text[i] for i in ids[start:stop]])[:-1] if fine else ""
-                         for start, stop, fine in zip(bounds, bounds[1:], keep.tolist())]
+                texts = ["" if bad else "".join([written[i] for i in ids[start:stop]])[:-1]
+                         for start, stop, bad in zip(bounds, bounds[1:], lost.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(texts, pa.string()), *sums, *part.columns[2:]],
-                    [str(i) for i in range(8 + numbered)])
+                    [part.column(0), pa.array(texts, pa.string()), *[pa.array(np.where(lost > 0, 0, row)) for row in sums],
+                     *part.columns[2:]], [str(i) for i in range(8 + numbered)])
 
     return rate
+
+
+def _measures(links: Links, counts: Counts | None) -> np.ndarray:
+    """Per unit: whether it can't be restored, tokens of both sides, groups, links, best links and the links' counts."""
+    rated = [np.zeros(len(links.a), dtype=np.int64)] * 3
+    if counts:
+        found = counts.index.find((links.a << 32 | links.b).view(np.uint64))
+        times = np.where(found >= 0, links.times, 0)
+        rated = [times, times * counts.best[found], times * counts.documents[found]]
+    return np.stack([~links.ok, links.n_a, links.n_b, links.n_groups, *[_sums(row, links.first) for row in rated]]).astype(np.int64)

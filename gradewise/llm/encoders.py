@@ -11,8 +11,6 @@ import os
 from functools import lru_cache
 from typing import NamedTuple
 
-import numpy as np
-
 #: How byte-level BPE vocabularies of this family split texts into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,16 +29,15 @@ class ByteEncoder(NamedTuple):
     content: bytes
     specials: bool
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [self._one(text) for text in texts]
-
-    def _one(self, text: str) -> np.ndarray:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         fast, slow = _byte_encoders(self.content, self.specials)
-        try:
-            return np.array(fast.encode(text, allowed_special="all") if self.specials else fast.encode_ordinary(text),
-                            dtype=np.uint32)
-        except ValueError:  # a run of white space too long for the fast splitter
-            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        found = []
+        for text in texts:
+            try:
+                found.append(fast.encode(text, allowed_special="all") if self.specials else fast.encode_ordinary(text))
+            except ValueError:  # a run of white space too long for the fast splitter
+                found.append(slow.encode(text, add_special_tokens=False).ids)
+        return found
 
     def token_bytes(self) -> list[bytes]:
         """The bytes of every id; none for special tokens."""
@@ -56,8 +53,8 @@ class PieceEncoder(NamedTuple):
 
     content: bytes
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, dtype=np.uint32) for ids in _piece_encoder(self.content).encode(texts, num_threads=1)]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return _piece_encoder(self.content).encode(texts, num_threads=1)
 
     def token_bytes(self) -> list[bytes]:
         """The bytes of every id, with the space mark read as a space; none for control pieces."""

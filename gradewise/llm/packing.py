@@ -209,7 +209,7 @@ def token_pieces(docs: DataFrame, encoder: ByteEncoder, capacity: int = 2048, en
         for batch in batches:
             for first, end, _, _ in pieces(batch.column(1), 4 << 20):
                 texts = [text or "" for text in batch.column(1).slice(first, end - first).to_pylist()]
-                ids = [np.append(found, np.uint32(end_id)) for found in encoder.encode(texts)]
+                ids = [np.array([*found, end_id], dtype=np.uint32) for found in encoder.encode(texts)]
                 yield _cut(batch.column(0).slice(first, end - first), ids, capacity)
 
     kind = docs.schema[id_column].dataType.simpleString()

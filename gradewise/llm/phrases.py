@@ -34,7 +34,7 @@ SEPARATORS = BREAKS | byte_table((0x20, 0x20), (0x09, 0x09))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 #: Text bytes handled at a time.
-READ_BYTES = 8 << 20
+READ_BYTES = 1 << 20
 #: Suffixes that one task should hold: about 50 bytes each.
 SUFFIXES_A_TASK = 2_000_000
 #: Size of the maps of frequent pairs, which go to all tasks: 2 ** 26 bits are 8 MB. A fuller map lets more rare pairs pass.

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from gradewise.llm.alignment import Aligner, align_tokenizers, index_pairs
+from gradewise.llm import alignment
+from gradewise.llm.alignment import Aligner, Units, align_tokenizers, index_pairs
 from gradewise.llm.encoders import byte_encoder, piece_encoder
 
 TEXTS = [None, "", " ", "the  cat\n  sat\ton the mat ", "The cat <|endoftext|> </s>", "unrelated ▁ mark", "漢字 と かな",
@@ -17,7 +18,7 @@ def plain_alignment(texts, left, right):
     names = left.token_bytes(), right.token_bytes()
     parts, held = [], Counter()
     for text in texts:
-        a, b = (encoder.encode([t])[0].tolist() for encoder, t in ((left, " " + (text or "")), (right, text or "")))
+        a, b = (encoder.encode([t])[0] for encoder, t in ((left, " " + (text or "")), (right, text or "")))
         if not text or any(b"".join(name[i] for i in ids) != (" " + text).encode() for ids, name in zip((a, b), names)):
             parts.append([])
             continue
@@ -58,11 +59,16 @@ def test_an_empty_table_and_texts_without_tokens(spark):
 
 
 def test_units_restore_the_text():
-    aligner = Aligner(byte_encoder(), piece_encoder())
-    assert not aligner.whole
+    assert not Aligner(byte_encoder(), piece_encoder()).whole
     for text in filter(None, TEXTS):
-        units, numbers, _ = aligner.units([text])
-        assert "".join(units[i] for i in numbers) == " " + text
+        known, units, numbers, offsets = Units().read([None, text])
+        assert known == 0 and "".join(" " + units[i] for i in numbers) == " " + text and offsets.tolist() == [0, 0, len(numbers)]
+
+
+def test_a_task_forgets_units_without_losing_counts(monkeypatch):
+    monkeypatch.setattr(alignment, "UNITS_HELD", 2)
+    units = Units()
+    assert [units.read([text])[:2] for text in ("a b c", "a d", "d e")] == [(0, ["a", "b", "c"]), (0, ["a", "d"]), (2, ["e"])]
 
 
 def test_an_index_numbers_its_keys_without_gaps():
