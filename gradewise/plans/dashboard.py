@@ -91,32 +91,35 @@ def standardized(inp: Inputs, prepared: DataFrame | None = None) -> DataFrame:
 TOTAL_COLUMNS = ["scheme", "participant", "event", "trial", "measure", "point_total"]
 
 
-def weighted_totals_from(prepared: DataFrame, inp: Inputs, weight: str | None = None) -> DataFrame:
+def weighted_totals_from(prepared: DataFrame, inp: Inputs, weight: str | None = None,
+                         by: tuple[str, ...] = ()) -> DataFrame:
     """Task and Performance totals for every weight scheme, in one pass over the ratings.
 
     Task: room medians, averaged per unit and item, times the scheme weight,
     strictly summed and halved. Performance: category medians averaged, / 10.
     The three schemes are computed as three columns of one aggregation and then
     unpivoted, so the ratings are read and shuffled once. With `weight`, each
-    input row stands for that many identical ratings (pre-counted input).
+    input row stands for that many identical ratings (pre-counted input). `by`
+    names columns that split each unit's totals further.
     """
     cfg = inp.cfg
+    unit = [*UNIT, *by]
     task = room_consensus(prepared.filter(F.col("measure") == cfg.task_measure),
-                          [*UNIT, "measure", "description"], "room", weight=weight)
+                          [*unit, "measure", "description"], "room", weight=weight)
     weights = inp.item_weights.filter(F.col(cfg.gating_scheme).isNotNull()).select(
         "description", *[F.col(s).alias(f"_w_{s}") for s in cfg.schemes])
     weighted = left_join_null_safe(task, weights, ["description"])
-    task_totals = weighted.groupBy(*UNIT, "measure").agg(*[
+    task_totals = weighted.groupBy(*unit, "measure").agg(*[
         (strict_sum(F.col("points_scored") * F.col(f"_w_{s}")) / cfg.task_divisor).alias(s)
         for s in cfg.schemes
     ])
-    task_long = task_totals.unpivot([*UNIT, "measure"], list(cfg.schemes), "scheme", "point_total")
+    task_long = task_totals.unpivot([*unit, "measure"], list(cfg.schemes), "scheme", "point_total")
 
     perf = room_consensus(prepared.filter(F.col("measure") == cfg.performance_measure),
-                          [*UNIT, "measure"], "category", out="point_total", weight=weight)
+                          [*unit, "measure"], "category", out="point_total", weight=weight)
     perf_long = perf.withColumn("point_total", F.col("point_total") / cfg.performance_divisor) \
         .withColumn("scheme", F.explode(F.array(*[F.lit(s) for s in cfg.schemes])))
-    return task_long.select(*TOTAL_COLUMNS).unionByName(perf_long.select(*TOTAL_COLUMNS))
+    return task_long.select(*TOTAL_COLUMNS, *by).unionByName(perf_long.select(*TOTAL_COLUMNS, *by))
 
 
 def cohort_sizes(totals: DataFrame, group) -> DataFrame:
