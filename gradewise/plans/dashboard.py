@@ -45,9 +45,14 @@ def prepare_dashboard_ratings(grader: DataFrame, cohort: DataFrame, rubric: Data
         "trial": F.lit(cfg.cohort_trial),
         "participant": F.col("participant_name"),
     })
-    both = main.unionByName(extra, allowMissingColumns=True)
+    return attach_items(main.unionByName(extra, allowMissingColumns=True), rubric, cfg, keep)
+
+
+def attach_items(ratings: DataFrame, rubric: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add each rating's item metadata, and keep scored rows of categorized items."""
     meta = rubric.select("description", "measure", "category", "feature")
-    joined = left_join_null_safe(both, meta, ["description"])
+    joined = left_join_null_safe(ratings, meta, ["description"])
     kept = joined.filter((F.col("result") == cfg.scored_result) & F.col("category").isNotNull())
     return kept.select(*PREPARED_COLUMNS, *keep)
 
@@ -139,6 +144,13 @@ def rank_totals(totals: DataFrame, inp: Inputs, group=("scheme", "event", "measu
     return sized.withColumn("is_leader", F.coalesce(F.col("rank") == 1.0, F.lit(False)))
 
 
+def default_standings(prepared: DataFrame, inp: Inputs) -> DataFrame:
+    """Totals and ranks under the default weight scheme, from prepared ratings."""
+    totals = weighted_totals_from(prepared, inp).filter(F.col("scheme") == inp.cfg.default_scheme)
+    ranked = rank_totals(totals, inp, ("event", "measure", "trial"))
+    return ranked.select(*UNIT, "measure", "point_total", "rank", "cohort_size", "is_leader")
+
+
 # ---------------------------------------------------------------- public queries
 
 def dashboard_ratings_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -197,7 +209,10 @@ def category_profile(spark: SparkSession, base: str) -> DataFrame:
     Categories outside the display list pool into one NULL category.
     """
     inp = Inputs(spark, base)
-    z = standardized(inp)
+    return profile_rows(standardized(inp), inp)
+
+
+def profile_rows(z: DataFrame, inp: Inputs) -> DataFrame:
     levels = F.broadcast(category_levels(inp.rubric_key))
     leveled = left_join_null_safe(z, levels, ["category"]).withColumn(
         "category", F.when(F.col("category_order").isNotNull(), F.col("category")))
@@ -224,9 +239,9 @@ def small_group_average_rank(df: DataFrame, group, value: str, tiebreak, decimal
                   ).otherwise(F.row_number().over(by_position)).cast("double")
 
 
-def scorecard_rows(inp: Inputs) -> DataFrame:
+def scorecard_rows(inp: Inputs, z: DataFrame | None = None) -> DataFrame:
     cfg = inp.cfg
-    z = standardized(inp)
+    z = z if z is not None else standardized(inp)
     rostered = z.join(inp.roster.select("participant"), "participant", "left_semi")
     t1, t2, t3 = cfg.trials
     wide = rostered.groupBy(*SCORECARD_KEY).agg(*[

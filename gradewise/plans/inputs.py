@@ -70,3 +70,14 @@ class Inputs:
         """Whether a per-(event, item) table is provably small enough to broadcast."""
         n_events = events if events is not None else len(self.cfg.known_events)
         return self.rubric_rows * max(n_events, 1) <= BROADCAST_ROW_LIMIT
+
+
+class GivenTables(Inputs):
+    """The same inputs from DataFrames by table name, for tables that are not in one folder."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], cfg: ScoringConfig = DEFAULT_CONFIG):
+        super().__init__(spark, "", cfg)
+        self.tables = tables
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]
