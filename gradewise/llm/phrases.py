@@ -173,7 +173,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_phrases(docs: DataFrame, min_count: int, suffixes_a_task: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Frequent phrases (path, a), frequent words (key, n, text, lang) and languages (lang, n), from (lang, text) rows."""
     spark = docs.sparkSession
-    counted = docs.mapInArrow(_count_words, COUNTED).groupBy("key", "text", "lang").agg(F.sum("n").alias("n"))
+    # Tasks have added up their counts; shuffling these first spares them a second table of all keys.
+    counted = docs.mapInArrow(_count_words, COUNTED).repartition("key").groupBy("key", "text", "lang").agg(F.sum("n").alias("n"))
     all_words = F.col("text").isNull() & F.col("lang").isNotNull()
     counted = written(counted.filter((F.col("n") >= min_count) | all_words), work_dir(spark, "phrase-words"))
     pairs = counted.filter("text is null and lang is null")
