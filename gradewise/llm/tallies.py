@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Rows held before equal keys are merged, and handed on if that doesn't halve them.
-HELD_ROWS = 1 << 19
+HELD_ROWS = 1 << 21
 
 
 def added_up(batches: Iterable[pa.RecordBatch], held_rows: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
