@@ -21,13 +21,15 @@ from gradewise.session import materialize
 
 #: Labelled documents per language that the letter model is fitted on, at most.
 FIT_DOCUMENTS = 2000
-#: The letter model tells apart the most often declared languages, at most so many.
-MAX_LANGUAGES = 64
 CODES = 1 << 15
 #: Triples of one text overlap and repeat, so a longer text counts no more than so many of them.
 FULL_WEIGHT = 200
 #: Documents' worth of trust in the wider group.
 SMOOTHING = 20.0
+#: A document has no vote for a language that its text fits with a lower probability.
+LEAST_VOTE = 1e-6
+#: Tags that declare no language: undetermined, several, and none.
+NO_LANGUAGE = ("und", "mul", "zxx")
 
 
 def _letter_table() -> np.ndarray:
@@ -51,13 +53,20 @@ def web_evidence(pages: DataFrame, url_column: str = "url", html_column: str = "
         "source": F.lower(F.nullif(F.regexp_extract(url_column, r"://([^/?#:]*)", 1), F.lit("")))})
 
 
+def declared_language(tag: Column) -> Column:
+    """The language of a declared tag: `en` for en, EN and en-US; NULL if it names none."""
+    name = F.regexp_extract(F.lower(F.trim(tag.cast("string"))), r"^([a-z]{2,8})(?:[-_].*)?$", 1)
+    return F.when((name != "") & ~name.isin(*NO_LANGUAGE), name)
+
+
 def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        declared_column: str = "lang", host_column: str = "source",
                        min_probability: float = 0.5, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """Name each document's most probable language.
 
-    Returns one row per input row: the id, language, probability, declared and
-    kept. A document is rejected if its text has no letters (NULL and empty
+    Every declared language can be a result; spellings and regions of a tag
+    count as one. Returns one row per input row: the id, language,
+    probability, declared (the language of its tag) and kept. A document is rejected if its text has no letters (NULL and empty
     texts too; their language is NULL) or no language reaches
     `min_probability`. A NULL declared language is no evidence; documents with
     a NULL host share one. Without any declared language every document is
@@ -66,10 +75,10 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     ignored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                         F.col(declared_column).cast("string").alias("declared"),
+                         declared_language(F.col(declared_column)).alias("declared"),
                          F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"))
     declared = (source.filter("declared is not null").groupBy("declared").count()
-                .orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect())
+                .orderBy(F.desc("count"), "declared").collect())
     languages = [r["declared"] for r in declared]
     if not languages:
         return source.select(F.col("id").alias(id_column), F.lit(None).cast("string").alias("language"),
@@ -79,7 +88,7 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     scored = materialize(source.mapInArrow(
         lambda batches: _score(batches, model),
         f"id {dict(source.dtypes)['id']}, declared string, host string, letters long, text_score array<double>")
-        .withColumn("vote", _softmax(F.col("text_score")))
+        .withColumn("vote", F.transform(_softmax(F.col("text_score")), lambda v: F.when(v < LEAST_VOTE, 0.0).otherwise(v)))
         .withColumn("suffix", F.regexp_extract("host", r"\.([^.]*)$", 1)))
     return _fuse(scored, languages, min_probability).withColumnRenamed("id", id_column)
 
@@ -102,17 +111,15 @@ def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _fit(sample: DataFrame, languages: list[str]) -> np.ndarray:
     """Log-probabilities of triple codes, one row per language."""
     def count(batches):
-        totals = np.zeros((len(languages), CODES), dtype=np.int64)
         index = {name: i for i, name in enumerate(languages)}
         for batch in batches:
             names = batch.column("declared").to_pylist()
             for first, end, data, offsets in pieces(batch.column("text")):
                 codes, at = _triples(data, offsets)
-                owner = np.repeat([index[n] for n in names[first:end]], np.diff(at))
-                totals += np.bincount(owner * CODES + codes, minlength=totals.size).reshape(totals.shape)
-        rows, codes = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(codes), pa.array(totals[rows, codes])],
-                                         names=["language", "code", "n"])
+                owner = np.repeat([index[n] for n in names[first:end]], np.diff(at)).astype(np.int64)
+                found, n = np.unique(owner * CODES + codes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found // CODES), pa.array(found % CODES), pa.array(n)],
+                                                 names=["language", "code", "n"])
 
     totals = np.full((len(languages), CODES), 0.5)
     counts = sample.mapInArrow(count, "language long, code long, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
@@ -146,30 +153,39 @@ def _softmax(scores: Column) -> Column:
     return F.transform(weights, lambda w: w / total)
 
 
-def _votes(languages: list[str], name: str) -> Column:
-    """Per language, the sum of the documents' votes."""
-    return F.array(*[F.sum(F.element_at("vote", i + 1)) for i in range(len(languages))]).alias(name)
+def _votes(voters: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and language with any votes, their sum; the place behind the last language counts the documents."""
+    votes = voters.select(*keys, F.posexplode(F.array_append("vote", F.lit(1.0))).alias("language", "votes"))
+    return votes.filter("votes > 0").groupBy(*keys, "language").agg(F.sum("votes").alias("votes"))
+
+
+def _as_array(votes: DataFrame, keys: list[str], languages: int, name: str) -> DataFrame:
+    """One row per group with its votes for all languages in order, and then its number of documents."""
+    found = votes.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("language", "votes"))).alias("found"))
+    return found.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(languages)), lambda i: F.coalesce(
+        F.element_at("found", i), F.lit(0.0))).alias(name))
 
 
 def _fuse(scored: DataFrame, languages: list[str], min_probability: float) -> DataFrame:
-    voters = scored.filter("letters > 0")
     n = len(languages)
-    overall = voters.agg(_votes(languages, "all_votes"), F.count(F.lit(1)).alias("all_n")).first()
-    everywhere = [((v or 0.0) + 1 / n) / (overall["all_n"] + 1) for v in overall["all_votes"]]
-    hosts = materialize(voters.groupBy("suffix", "host").agg(_votes(languages, "host_votes"), F.count(F.lit(1)).alias("host_n")))
-    sums = F.array(*[F.sum(F.element_at("host_votes", i + 1)) for i in range(n)])
-    suffixes = hosts.groupBy("suffix").agg(sums.alias("suffix_votes"), F.sum("host_n").alias("suffix_n"))
-    prior = F.array(*map(F.lit, everywhere))
-    suffix_prior = F.zip_with("suffix_votes", prior, lambda v, p: (v + SMOOTHING * p) / (F.col("suffix_n") + SMOOTHING))
-    hosts = hosts.join(suffixes, "suffix").select("suffix", "host", "host_votes", "host_n", suffix_prior.alias("suffix_prior"))
-    tags = voters.filter("declared is not null").groupBy("declared").agg(_votes(languages, "tag_votes"))
+    by_host = materialize(_votes(scored.filter("letters > 0"), ["suffix", "host", "declared"]))
+    total = lambda *keys: by_host.groupBy(*keys, "language").agg(F.sum("votes").alias("votes"))
+    overall = {r["language"]: r["votes"] for r in total().collect()}
+    overall = [overall.get(i, 0.0) for i in range(n + 1)]
+    everywhere = F.array(*[F.lit((v + 1 / n) / (overall[n] + 1)) for v in overall[:n]])
+    first = lambda votes: F.slice(votes, 1, n)
+    smoothed = lambda votes, count, wider: F.zip_with(
+        votes, wider, lambda v, p: (v + SMOOTHING * p) / (count + SMOOTHING))
+    suffixes = _as_array(total("suffix"), ["suffix"], n, "votes").select(
+        "suffix", smoothed(first("votes"), F.element_at("votes", -1), everywhere).alias("suffix_prior"))
+    hosts = _as_array(total("suffix", "host"), ["suffix", "host"], n, "host_votes").join(suffixes, "suffix")
     # How probable each language makes this tag; one more vote is spread over all tags.
-    tag_given = F.zip_with("tag_votes", F.array(*[F.lit((v or 0.0) + 1.0) for v in overall["all_votes"]]),
-                           lambda v, total: (v + 0.01) / total)
-    tags = tags.select("declared", tag_given.alias("tag_given"))
-    own = F.zip_with("host_votes", "vote", lambda h, v: F.greatest(h - v, F.lit(0.0)))
-    host_prior = F.zip_with(own, "suffix_prior", lambda v, p: (v + SMOOTHING * p) / (F.col("host_n") - 1 + SMOOTHING))
-    even = F.array(*[F.lit(1.0)] * n)
+    tag_given = F.zip_with(first("votes"), F.array(*[F.lit(v + 1.0) for v in overall[:n]]), lambda v, all_: (v + 0.01) / all_)
+    tags = _as_array(total("declared").filter("declared is not null"), ["declared"], n, "votes").select(
+        "declared", tag_given.alias("tag_given"))
+    own = F.zip_with(first("host_votes"), "vote", lambda h, v: F.greatest(h - v, F.lit(0.0)))
+    host_prior = smoothed(own, F.element_at("host_votes", -1) - 1, F.col("suffix_prior"))
+    even = F.array_repeat(F.lit(1.0), n)
     evidence = F.zip_with(host_prior, F.coalesce("tag_given", even), lambda a, b: F.log(a) + F.log(b))
     known = F.col("letters") > 0
     return (scored.join(hosts, ["suffix", "host"], "left").join(tags, "declared", "left")

@@ -4,7 +4,8 @@ The second search is an exact set-similarity join between the passages of all
 documents and a table of notice templates. Line breaks do not matter, as notices
 are often wrapped. Template words are ordered by how many documents hold them,
 rarest first. A passage can only hold enough of a template if it has one of the
-template's first few words, so only the surroundings of these are compared.
+template's first few words, so only the surroundings of these are compared; and
+only if not too many of the words before that one are missing there.
 """
 
 from __future__ import annotations
@@ -63,22 +64,24 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     order = _token_order(docs.select(_spaced_words(F.col(text_column)).alias("words")), templates)
     table, rare = _template_rows(docs.sparkSession, templates, order, min_percent)
-    texts = (docs.select(F.col(id_column).alias("id"), _spaced_words(F.col(text_column)).alias("words"))
-             .withColumn("row", F.monotonically_increasing_id()))
-    rows = (texts.withColumn("n_words", F.when(F.length("words") > 2, (_spaces(F.col("words")) / 2).cast("long"))
-                             .otherwise(F.lit(0).cast("long")))
-            .select("row", "id", "n_words", *_phrase_columns(phrases)))
     reach = STRETCH * max(len(text.split()) for _, text in templates)
-    near = (texts.select("row", _word_list(F.col("words")).alias("words"))
-            .filter(F.arrays_overlap("words", F.array(*map(F.lit, rare))))
-            .select("row", F.explode(_surroundings(F.col("words"), rare, reach)).alias("spot"))
-            .select("row", "spot.*"))
-    found = (_passages(near.join(F.broadcast(table), "token")).groupBy("row")
-             .agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
-    labels = F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>"))))
-    return rows.join(found, "row", "left").select(
+    words = F.col("words")
+    spots = F.when(F.arrays_overlap(_word_list(words), F.array(*map(F.lit, rare))), _surroundings(_word_list(words), rare, reach))
+    # One pass over the texts keeps a row's spots under its number, whatever feeds the table.
+    texts = (docs.select(F.col(id_column).alias("id"), _spaced_words(F.col(text_column)).alias("words"))
+             .withColumn("row", F.monotonically_increasing_id())
+             .withColumn("n_words", F.when(F.length("words") > 2, (_spaces(words) / 2).cast("long"))
+                         .otherwise(F.lit(0).cast("long")))
+             .select("row", "id", "n_words", *_phrase_columns(phrases), F.explode_outer(spots).alias("spot")))
+    base = ["row", "id", "n_words", "n_base", "first_word", "last_word", "base"]
+    own = texts.select(*base, "spot.*").join(F.broadcast(table), "token", "left")
+    names = sorted({label for label, _ in templates})
+    found = _passages(own).groupBy(*base).agg(F.max("share").alias("share"), F.array_compact(F.array(*[
+        F.when(F.max(F.col("found") == name), name) for name in names])).alias("found"))
+    return found.select(
         F.col("id").alias(id_column), "n_words", "n_base", "first_word", "last_word",
-        F.array_join(F.array_sort("base"), ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
+        F.array_join(F.array_sort("base"), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("base", "found")), ",").alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
 
 
@@ -107,7 +110,10 @@ def _surroundings(words: Column, rare: Sequence[str], reach: int) -> Column:
 
 
 def _passages(pairs: DataFrame) -> DataFrame:
-    """The pairs of surroundings and template in which a passage around the rare word holds enough of the template."""
+    """Add `found` and `share`: the template's label and how much of it a passage around the rare word holds.
+
+    Both are NULL where no passage holds enough.
+    """
     common = lambda start, size: F.size(F.array_intersect(F.slice("near", start + 1, size), "template"))
     starts = F.filter(F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)), F.col("at")),
                       lambda start: F.array_contains("template", F.get("near", start)))
@@ -119,11 +125,16 @@ def _passages(pairs: DataFrame) -> DataFrame:
     # Of two templates with as many words in the passage, the shorter one is the fuller.
     rank = lambda template: F.struct(F.size(F.array_intersect("passage", template)), -F.size(template))
     fuller = F.exists("templates", lambda other: rank(other) > rank(F.col("template")))
-    return (pairs.filter(F.size(F.array_intersect("near", "template")) >= F.col("needed"))
-            .withColumn("counted", counted).withColumn("most", F.array_max("counted")["common"])
-            .filter(F.col("most") >= F.col("needed")).withColumn("best", shortest)
+    missing = F.size("before") - F.size(F.array_intersect("near", "before"))
+    near_enough = ((F.size("template") - missing >= F.col("needed"))
+                   & (F.size(F.array_intersect("near", "template")) >= F.col("needed")))
+    holds = F.col("most") >= F.col("needed")
+    return (pairs.withColumn("counted", F.when(near_enough, counted)).withColumn("most", F.array_max("counted")["common"])
+            .withColumn("best", F.when(holds, shortest))
             .withColumn("passage", F.slice("near", F.col("best.start") + 1, F.col("best.size")))
-            .filter(~fuller).select("row", "label", (F.col("most") / F.size("template")).alias("share")))
+            .withColumn("fits", F.col("passage").isNotNull() & ~fuller)
+            .withColumns({"found": F.when(F.col("fits"), F.col("label")),
+                          "share": F.when(F.col("fits"), F.col("most") / F.size("template"))}))
 
 
 def _token_order(texts: DataFrame, templates) -> list[str]:
@@ -146,9 +157,9 @@ def _template_rows(spark, templates, order, min_percent) -> tuple[DataFrame, lis
     for (label, text), words in zip(templates, sets):
         needed = _needed(text, min_percent)
         rivals = [other for other in sets if len(set(other) & set(words)) >= needed]
-        rows += [(word, label, needed, STRETCH * len(text.split()), words, rivals)
-                 for word in words[:len(words) - needed + 1]]
-    names = ("token", "label", "needed", "width", "template", "templates")
+        rows += [(word, label, needed, STRETCH * len(text.split()), words[:place], words, rivals)
+                 for place, word in enumerate(words[:len(words) - needed + 1])]
+    names = ("token", "label", "needed", "width", "before", "template", "templates")
     literal = lambda row: F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)])
     return spark.range(1).select(F.inline(F.array(*map(literal, rows)))), sorted({row[0] for row in rows})
 

@@ -46,9 +46,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 24 shards of equal row counts."""
-    return shard_documents(_read(spark, folder, "documents"), shards=24).withColumns({
-        "law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    """Write all documents as 24 shards of equal row counts, and report each as read back from there."""
+    shards = shard_documents(_read(spark, folder, "documents"), work_dir(spark, "document-shards"), shards=24)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return shards.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

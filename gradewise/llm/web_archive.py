@@ -2,8 +2,8 @@
 
 Spark's text writer puts a record on each "line" and the blank lines that close
 a record between them, so archives go to any store that Spark can write. The
-reader splits files at the version line that opens a record. A payload may hold
-that line too; so each piece only proposes a record and, by its declared
+reader splits files at the version mark that opens a record. A payload may hold
+that mark too; so each piece only proposes a record and, by its declared
 length, where the next one must begin. Following these links from the start of
 the file keeps the true records.
 """
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from gradewise.session import materialize, work_dir
 
-VERSION_LINE = "WARC/1.1\r\n"
+#: Opens every record, followed by the rest of the version line.
+MARK = "WARC/1."
+#: The rest of the version lines that can be read; the last one is written.
+VERSIONS = ("0\r\n", "1\r\n")
 RECORD_END = "\r\n\r\n"
 #: Payloads of fewer bytes are always stored in full.
 MIN_SHARED_BYTES = 100
@@ -55,38 +58,41 @@ def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", url_c
         ("Content-Length", F.when(repeats, "0").otherwise(F.col("bytes").cast("string"))),
     ]
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in fields]
-    record = F.concat(F.lit(VERSION_LINE), F.concat_ws("", *lines), F.lit("\r\n"),
+    record = F.concat(F.lit(MARK + VERSIONS[-1]), F.concat_ws("", *lines), F.lit("\r\n"),
                       F.when(repeats, "").otherwise(F.col("payload")))
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read the records of uncompressed WARC files in a folder.
+    """Read the records of WARC 1.0 and 1.1 files in a folder, plain or compressed with gzip (`.gz`).
 
     Returns one row per record reached from the start of its file: file, start
     (its byte offset), type, record_id, uri, refers_to, payload_bytes and
     payload_digest (SHA-256 in hex). Both are taken from the stored bytes, or
     for a revisit from its header. What follows a broken record in a file is
-    not reached. An empty folder has no records.
+    not reached. A file that does not open with a record of these versions is
+    an error. An empty folder has no records.
     """
     value = F.col("value")
     header = F.substring_index(value, RECORD_END, 1)
-    source = spark.read.option("lineSep", VERSION_LINE).text(path).select(
+    source = spark.read.option("lineSep", MARK).text(path).select(
         value, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"))
+    known = F.substring(value, 1, len(VERSIONS[0])).isin(*VERSIONS)
     body = F.octet_length("header") + len(RECORD_END)
     found = materialize(
         source.withColumn("header", header)
         .withColumn("length", F.try_to_number(_field("Content-Length"), F.lit("999999999999")).cast("long"))
         .select("file", "block", "row", F.octet_length("value").cast("long").alias("size"), "length",
-                F.when(F.col("length").isNotNull(), body + F.col("length") + len(RECORD_END)).alias("declared"),
+                F.sha2(value.cast("binary"), 256).alias("content"), known.alias("known"),
+                F.when(known & F.col("length").isNotNull(), body + F.col("length") + len(RECORD_END)).alias("declared"),
                 _field("WARC-Type").alias("type"), _field("WARC-Record-ID").alias("record_id"),
                 _field("WARC-Target-URI").alias("uri"), _field("WARC-Refers-To").alias("refers_to"),
                 _field("X-Payload-Length").cast("long").alias("full_bytes"),
                 _field("WARC-Payload-Digest").alias("full_digest"),
                 F.sha2(F.substring(F.col("value").cast("binary"), body + 1, F.col("length").cast("int")), 256)
                 .alias("digest")))
-    links = (found.select("file", "block", "row", "size", "declared").groupBy("file")
+    links = (found.select("file", "block", "row", "size", "known", "declared").groupBy("file")
              .applyInPandas(_reachable, "file string, row long, start long, record_row long"))
     placed = materialize(found.join(links, ["file", "row"]))
     records = placed.filter("row = record_row")
@@ -101,7 +107,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    text = F.regexp_extract("header", rf"(?:^|\r\n){name}: ([^\r\n]*)", 1)
+    text = F.regexp_extract("header", rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1)
     return F.when(text != "", text)
 
 
@@ -112,9 +118,11 @@ def _reachable(pieces: pd.DataFrame) -> pd.DataFrame:
     records point to. Pieces between two records belong to the earlier one.
     """
     pieces = pieces.sort_values(["block", "row"])
-    mark = len(VERSION_LINE)
+    mark = len(MARK)
     start = np.cumsum(pieces["size"].to_numpy() + mark) - pieces["size"].to_numpy() - 2 * mark
     n = len(start)
+    if not pieces["known"].to_numpy()[start == 0].any():
+        raise ValueError(f"{pieces['file'].iloc[0]} does not open with a WARC 1.0 or 1.1 record")
     follows = start + mark + pieces["declared"].fillna(-1).to_numpy(dtype=np.int64)
     place = np.minimum(np.searchsorted(start, follows), n - 1)
     linked = pieces["declared"].notna().to_numpy() & (start[place] == follows)
@@ -136,14 +144,19 @@ def _reachable(pieces: pd.DataFrame) -> pd.DataFrame:
 
 
 def _joined_payloads(source: DataFrame, placed: DataFrame, split: DataFrame) -> DataFrame:
-    """Digests of those payloads that hold the version line and so were read in several pieces."""
-    pieces = placed.select("file", "row", "record_row").join(split, ["file", "record_row"])
-    if pieces.isEmpty():
+    """Digests of those payloads that hold the version mark and so were read in several pieces.
+
+    The pieces' texts are read again and found by their own digest, so it does
+    not matter how that second read numbers or splits them.
+    """
+    parts = placed.select("file", "row", "record_row", "content").join(split, ["file", "record_row"])
+    if parts.isEmpty():
         return split.select("file", "record_row", F.lit(None).cast("string").alias("joined_digest"))
-    texts = source.join(pieces, ["file", "row"])
-    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row", "value"))), lambda p: p["value"]),
-                         VERSION_LINE)
-    return (texts.groupBy("file", "record_row").agg(whole.alias("value"), F.first("length").alias("length"))
+    texts = (source.select(F.sha2(F.col("value").cast("binary"), 256).alias("content"), "value")
+             .join(parts.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row", "value"))), lambda p: p["value"]), MARK)
+    return (parts.join(texts, "content").groupBy("file", "record_row")
+            .agg(whole.alias("value"), F.first("length").alias("length"))
             .select("file", "record_row", F.sha2(F.substring(
                 F.col("value").cast("binary"),
                 F.octet_length(F.substring_index("value", RECORD_END, 1)) + len(RECORD_END) + 1,

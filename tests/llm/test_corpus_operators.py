@@ -3,12 +3,15 @@
 The rows include NULLs, empty and long texts, ties, repeated rows and extra columns whose names clash with internal ones.
 """
 
+import gzip
 import hashlib
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -22,7 +25,7 @@ from gradewise.llm.quality_rules import judge_quality
 from gradewise.llm.segmentation import decode_pieces, read_vocabulary, sample_segmentations
 from gradewise.llm.sharding import hilbert_index, shard_documents
 from gradewise.llm.url_rules import judge_urls, rule_table
-from gradewise.llm.web_archive import archived_pages
+from gradewise.llm.web_archive import archived_pages, read_archive
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, lang string, source string, id long, words string, row long"
@@ -91,6 +94,30 @@ def test_wrapped_and_neighbouring_license_notices(spark):
     assert got == ["mit", "bsd", "bsd,gpl-3,mit", "lgpl-3", "gpl-3,lgpl-3", "gpl-3,lgpl-3", "cc-by-nc", ""]
 
 
+def test_license_labels_do_not_depend_on_how_rows_are_dealt(spark):
+    notices = ["licensed under the GNU General Public License version 3", "mit license", "no notice",
+               "Apache License, Version 2", "dedicated to the public domain under CC0 1.0 universal"]
+    docs = documents(spark, [f"{notices[i % 5]} {i}" for i in range(400)])
+    expected = ["gpl-3", "", "", "apache-2", "cc0"]
+    for dealt in (docs, docs.repartition(8), docs.repartition(5, F.rand())):
+        assert {r["doc_id"]: r["labels"] for r in scan_licenses(dealt).collect()} == {i: expected[i % 5] for i in range(400)}
+
+
+def test_license_templates_equal_brute_force(spark):
+    template = "a b c d e f g h i j".split()
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(template + ["x", "y"], rng.integers(5, 40))) for _ in range(200)]
+
+    def best(text):
+        words = text.split()
+        return max(len(set(words[i:i + 20]) & set(template)) for i in range(len(words)))
+
+    got = scan_licenses(documents(spark, texts), templates=[("t", " ".join(template))], min_percent=80).collect()
+    for r in got:
+        share = best(texts[r["doc_id"]]) / 10
+        assert (r["labels"], r["score"]) == (("t", share) if share >= 0.8 else ("", 0.0))
+
+
 def test_quality_measures(spark):
     text = "a b c a b c\nline one\n\nline one\n# $x " + " ".join(WORDS[:60])
     got = judge_quality(documents(spark, [text, None, "", "ab " * 80])).orderBy("doc_id").collect()
@@ -138,6 +165,21 @@ def test_languages_with_held_out_and_missing_labels(spark):
     assert got[100]["language"] == "de" and not any(got[i]["kept"] for i in (101, 102, 103))
 
 
+def test_every_declared_language_is_found_whatever_its_spelling(spark):
+    rng = np.random.default_rng(4)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    names = [a + b for a in "abcdefg" for b in "klmnopqrst"]
+    syllables = {name: ["".join(rng.choice(letters, 3)) for _ in range(6)] for name in names}
+    make = lambda name: " ".join("".join(rng.choice(syllables[name], 2)) for _ in range(40))
+    spell = (str, str.upper, lambda name: f"{name}-US", lambda name: f" {name}_x")
+    rows = [(i, make(name), spell[i // 70](name), f"{i % 7}.example") for i, name in enumerate(names * 4)]
+    rows += [(1000, make("ak"), "und", None), (1001, make("gt"), "?", None)]
+    got = {r["doc_id"]: r for r in identify_languages(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(got[i]["language"] == got[i]["declared"] == name and got[i]["kept"] for i, name in enumerate(names * 4))
+    assert (got[1000]["language"], got[1000]["declared"], got[1001]["language"]) == ("ak", None, "gt")
+
+
 def test_web_evidence(spark):
     page = spark.createDataFrame([("http://A.example.org:80/x", '<html class="c" lang="FR">'), (None, None)], "url string, html string")
     assert [(r["lang"], r["source"]) for r in web_evidence(page).collect()] == [("fr", "a.example.org"), (None, None)]
@@ -153,12 +195,32 @@ def test_url_rules(spark):
                    ("org/fr/", "allow"), none, none, none, ("net/", "block")]
 
 
-def test_shards_have_equal_counts_and_gapless_slots(spark):
-    rows = shard_documents(documents(spark, [None, "", "é"] + ["same"] * 50), shards=24).collect()
+def test_shards_have_equal_counts_and_gapless_slots(spark, tmp_path):
+    texts = [None, "", "é"] + ["same"] * 50
+    docs = documents(spark, texts).withColumn("slot", F.lit("own"))
+    rows = shard_documents(docs, str(tmp_path / "shards"), shards=24).collect()
     counts = Counter(r["shard"] for r in rows)
     assert set(counts) == set(range(24)) and max(counts.values()) - min(counts.values()) <= 1
     assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, i) for s in range(24) for i in range(counts[s])]
     assert {r["doc_id"]: r["size"] for r in rows if r["doc_id"] < 4} == {0: 8, 1: 8, 2: 10, 3: 12}
+    assert {r["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts)) and {r["slot_"] for r in rows} == {"own"}
+
+
+def test_filters_on_language_source_or_size_skip_half_of_the_shard_files(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(i, "x" * int(rng.integers(1, 4000)), f"l{rng.integers(4)}", f"host{rng.integers(12)}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shard_documents(docs, str(tmp_path / "shards"), shards=24)
+    bounds = {"lang": [], "source": [], "size": []}
+    for file in (tmp_path / "shards").rglob("*.parquet"):
+        table = pq.read_table(file, columns=list(bounds), partitioning=None).to_pydict()
+        for column, values in table.items():
+            bounds[column].append((min(values), max(values)))
+    skipped = lambda column, low, high: np.mean([b < low or a > high for a, b in bounds[column]])
+    assert np.mean([skipped("lang", f"l{i}", f"l{i}") for i in range(4)]) >= 0.5
+    assert np.mean([skipped("source", f"host{i}", f"host{i}") for i in range(12)]) >= 0.5
+    tenths = np.quantile([len(r[1]) + 8 for r in rows], np.linspace(0, 1, 11))
+    assert np.mean([skipped("size", low, high - 1) for low, high in zip(tenths, tenths[1:])]) >= 0.5
 
 
 def test_hilbert_curve_steps_to_neighbours():
@@ -193,6 +255,29 @@ def test_archive_round_trip_with_records_inside_payloads(spark, tmp_path):
         assert got[i]["record_type"] == ("revisit" if i in (1, 5) else "response")
 
 
+def warc_record(version, uri, payload):
+    """A record made up for the tests, as other tools write it."""
+    return (f"WARC/{version}\r\nWARC-Type: resource\r\nwarc-target-uri: {uri}\r\n"
+            f"Content-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    payloads = [b"one", warc_record("1.0", "inner", b"x") * 2, b"", b"WARC/1.", bytes(range(256))]
+    records = [warc_record(("1.0", "1.1")[i % 2], f"u{i}", p) for i, p in enumerate(payloads)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "in" / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    got = sorted((r["uri"], r["payload_bytes"], r["payload_digest"]) for r in read_archive(spark, str(tmp_path / "in")).collect())
+    assert got == sorted((f"u{i}", len(p), hashlib.sha256(p).hexdigest()) for i, p in enumerate(payloads) for _ in range(2))
+
+
+@pytest.mark.parametrize("content", [warc_record("0.18", "u", b"x"), warc_record("1.7", "u", b"x"), b"no archive"])
+def test_unknown_archive_versions_are_an_error(spark, tmp_path, content):
+    (tmp_path / "a.warc").write_bytes(content)
+    with pytest.raises(PythonException, match="does not open with a WARC"):
+        read_archive(spark, str(tmp_path)).collect()
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return read_vocabulary()
@@ -262,6 +347,25 @@ def test_pipeline_decides_by_row_where_ids_are_missing_or_shared(spark, tmp_path
     assert {(r["doc_id"], r["text"]) for r in docs.collect()} == {(None, good), (2, other)} and docs.count() == 2
 
 
-@pytest.mark.parametrize("operator", [near_duplicates, scan_licenses, judge_quality, identify_languages, shard_documents])
+def test_whole_pipeline_with_a_row_key_column_of_its_own(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join(rng.permutation(WORDS)[:80]).translate(letters) for _ in range(12)]
+    texts += [texts[0], texts[1] + " end", "12 34", None, "", "too short"]
+    rows = [(i, t, "en", "host", 7) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, row_key long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, texts[5])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in got.collect()} == set(range(12)) - {5} and got.count() == 11
+    decoded = decode_pieces(got, read_vocabulary()).collect()
+    assert all(r["text"] == texts[r["doc_id"]] for r in decoded)
+
+
+@pytest.mark.parametrize("operator", [near_duplicates, scan_licenses, judge_quality, identify_languages])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, []).limit(0)).count() == 0
+
+
+def test_an_empty_table_has_no_shards(spark, tmp_path):
+    assert shard_documents(documents(spark, []).limit(0), str(tmp_path / "shards")).count() == 0
