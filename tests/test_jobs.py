@@ -69,3 +69,18 @@ def test_scorecard_csv_is_numbered_in_sort_order(spark, small):
     assert [r["row_number"] for r in got] == list(range(1, len(got) + 1))
     card = dashboard.item_scorecard(spark, small)
     assert len(got) == card.count()
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, small, tmp_path_factory):
+    """The same tables, each written as a folder of several files."""
+    base = tmp_path_factory.mktemp("tables")
+    for name in ("grader_ratings", "cohort_ratings", "rubric_key", "item_weights", "workbook_files"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(2).write.parquet(f"{base}/{name}.parquet")
+    return str(base)
+
+
+@pytest.mark.parametrize("job", [jobs.rating_files_ingest])
+def test_streams_read_tables_of_several_files(spark, small, in_folders, job):
+    got, want = job(spark, in_folders), job(spark, small)
+    assert_same_rows(rows(got, want.columns), rows(want), label=job.__name__)
