@@ -80,7 +80,8 @@ def in_folders(spark, small, tmp_path_factory):
     return str(base)
 
 
-@pytest.mark.parametrize("job", [jobs.rating_files_ingest, jobs.streaming_consensus, jobs.streaming_leaderboard, jobs.streaming_rating_counts, jobs.live_standardized_scores])
+@pytest.mark.parametrize("job", [jobs.rating_files_ingest, jobs.streaming_consensus, jobs.streaming_leaderboard,
+                                 jobs.streaming_rating_counts, jobs.workbook_intake, jobs.live_standardized_scores])
 def test_streams_read_tables_of_several_files(spark, small, in_folders, job):
     got, want = job(spark, in_folders), job(spark, small)
     assert_same_rows(rows(got, want.columns), rows(want), label=job.__name__)
