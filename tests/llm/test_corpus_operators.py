@@ -20,7 +20,7 @@ from gradewise.llm.components import connected_components
 from gradewise.llm.decontamination import best_stretch, find_contamination
 from gradewise.llm.language_id import identify_languages, web_evidence
 from gradewise.llm.license_scan import scan_licenses
-from gradewise.llm.near_duplicates import near_duplicates
+from gradewise.llm.near_duplicates import SKETCH_BITS, _family_links, near_duplicates
 from gradewise.llm.quality_rules import judge_quality
 from gradewise.llm.segmentation import decode_pieces, read_vocabulary, sample_segmentations
 from gradewise.llm.sharding import hilbert_index, shard_documents
@@ -369,3 +369,13 @@ def test_empty_tables(spark, operator):
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert shard_documents(documents(spark, []).limit(0), str(tmp_path / "shards")).count() == 0
+
+
+def test_near_texts_of_one_band_are_linked_however_many_share_it(spark):
+    # Made-up sketches: all far apart, but for two pairs of texts.
+    sketches = np.random.default_rng(3).integers(0, 256, (3500, SKETCH_BITS // 8), dtype=np.uint8)
+    sketches[2800], sketches[3400] = sketches[1500], sketches[20]
+    sets = spark.createDataFrame([(i, [5, 10 + i // 2], bytearray(s.tobytes())) for i, s in enumerate(sketches)],
+                                 "first_id long, bands array<long>, sketch binary")
+    links = _family_links(sets, 80).distinct().collect()
+    assert sorted(tuple(r) for r in links) == [(20, 3400), (1500, 2800)]
