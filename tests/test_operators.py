@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gradewise.functions.headers import normalize_header, normalize_names
 from gradewise.functions.keys import key_ok, split_unit_key
 from gradewise.functions.scores import band, number_label, row_mean, strict_sum
-from gradewise.operators.consensus import median_by_counts, room_consensus
+from gradewise.operators.consensus import TASK_ROWS, cluster_by, median_by_counts, room_consensus
 from gradewise.operators.joins import natural_left_join
 from gradewise.operators.ordering import average_rank, count_below, row_numbers
 from gradewise.operators.quantiles import exact_quantiles
@@ -182,3 +182,10 @@ def test_compound_label_prints_missing_as_na(spark):
     from gradewise.functions.keys import compound_label
     df = spark.createDataFrame([("SH", "Trial1"), ("STX", None)], "e string, t string")
     assert [r[0] for r in df.select(compound_label(F.col("e"), F.col("t"))).collect()] == ["SH_Trial1", "STX_NA"]
+
+
+def test_many_rows_are_clustered_into_more_tasks(spark):
+    df = spark.range(1000).withColumn("k", F.col("id") % 100)
+    many = cluster_by(df, ["k"], rows=40 * TASK_ROWS)
+    assert many.rdd.getNumPartitions() == 40
+    assert many.select("k", F.spark_partition_id().alias("p")).distinct().count() == 100
