@@ -39,8 +39,8 @@ def median_changes(ratings: DataFrame, inp: Inputs) -> DataFrame:
         *UNIT, "measure", F.when(task, F.col("description")).alias("description"), F.when(task, F.col("room")).alias("room"),
         F.when(~task, F.col("category")).alias("category"), "points_scored", "week_end")
     # All of a unit's work below stays where this puts its ratings.
-    counts = cluster_by(cells, [*UNIT, "measure"]).groupBy(*CELL, "points_scored", "week_end").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = cluster_by(cells, [*UNIT, "measure"], inp.rating_rows).groupBy(
+        *CELL, "points_scored", "week_end").agg(F.count(F.lit(1)).alias("n"))
     tallies = counts.groupBy(*CELL).agg(F.array_sort(F.collect_list(F.struct(
         F.col("points_scored").alias("v"), F.col("week_end").alias("week"), "n"))).alias("tally"))
     scored = F.filter("tally", lambda x: x["v"].isNotNull())
