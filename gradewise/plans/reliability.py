@@ -45,7 +45,8 @@ def interrater_reliability(spark: SparkSession, base: str) -> DataFrame:
 
     A grader's value is the median of their scores of the item there.
     """
-    scored = cluster_by(scored_ratings(Inputs(spark, base)), [*ITEM, *CASE])
+    inp = Inputs(spark, base)
+    scored = cluster_by(scored_ratings(inp), [*ITEM, *CASE], inp.rating_rows)
     return interval_alpha(median_by_counts(scored, [*ITEM, *CASE, "grader_name"]))
 
 
@@ -71,8 +72,8 @@ def parts_without_each_grader(ratings: DataFrame, inp: Inputs) -> DataFrame:
         cfg.task_measure, cfg.performance_measure)).select(
         *unit, F.when(task, F.col("description")).otherwise(F.col("category")).alias("part"),
         F.when(task, F.col("room")).alias("room"), "grader_name", "points_scored")
-    counts = cluster_by(scores, unit).groupBy(*unit, "part", "room", "grader_name", "points_scored").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = cluster_by(scores, unit, inp.rating_rows).groupBy(
+        *unit, "part", "room", "grader_name", "points_scored").agg(F.count(F.lit(1)).alias("n"))
     rooms = counts.groupBy(*unit, "part", "room").agg(F.array_sort(F.collect_list(F.struct(
         F.col("points_scored").alias("v"), F.col("grader_name").alias("g"), "n"))).alias("tally"))
     graders = F.array_distinct(F.transform("tally", lambda x: x["g"]))
