@@ -19,7 +19,7 @@ def task_parts(prepared: DataFrame, inp: Inputs, scheme: str) -> DataFrame:
     """Each item's consensus per unit, and what it adds to the Task total under a weight scheme."""
     cfg = inp.cfg
     items = room_consensus(prepared.filter(F.col("measure") == cfg.task_measure), [*UNIT, "measure", "description"],
-                           out="score")
+                           out="score", rows=inp.rating_rows)
     # An item listed twice counts twice in the total; together its rows are one part.
     weights = (inp.item_weights.filter(F.col(cfg.gating_scheme).isNotNull())
                .groupBy("description").agg(strict_sum(F.col(scheme)).alias("weight")))
@@ -31,7 +31,7 @@ def task_parts(prepared: DataFrame, inp: Inputs, scheme: str) -> DataFrame:
 def performance_parts(prepared: DataFrame, inp: Inputs) -> DataFrame:
     """Each category's median per unit, and its share of the Performance total."""
     unit = [*UNIT, "measure"]
-    rows = cluster_by(prepared.filter(F.col("measure") == inp.cfg.performance_measure), unit)
+    rows = cluster_by(prepared.filter(F.col("measure") == inp.cfg.performance_measure), unit, inp.rating_rows)
     categories = median_by_counts(rows.withColumnRenamed("category", "part"), PART, out="score")
     scored = F.count("score").over(Window.partitionBy(*unit))
     return categories.select(
