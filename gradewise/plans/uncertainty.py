@@ -36,7 +36,8 @@ def median_groups(ratings: DataFrame, inp: Inputs) -> DataFrame:
         cfg.task_measure, cfg.performance_measure)).select(
         *KEY, F.when(task, F.col("description")).otherwise(F.col("category")).alias("part"),
         F.when(task, F.col("room")).alias("room"), "points_scored")
-    groups = cluster_by(scores, KEY).groupBy(*KEY, "part", "room").agg(F.array_sort(F.collect_list("points_scored")).alias("scores"))
+    groups = cluster_by(scores, KEY, inp.rating_rows).groupBy(*KEY, "part", "room").agg(
+        F.array_sort(F.collect_list("points_scored")).alias("scores"))
     parts = Window.partitionBy(*KEY)
     counted = groups.withColumn("rooms", F.count(F.lit(1)).over(Window.partitionBy(*KEY, "part"))).withColumn(
         "parts", F.count(F.lit(1)).over(parts))
