@@ -129,3 +129,26 @@ def test_upsert_keeps_latest_entry_and_counts_versions(spark, small):
     for r in joined.collect():
         assert r["final_points"] == r["points_scored"] or (r["final_points"] is None and r["points_scored"] is None)
         assert r["v1"] == r["v2"]
+
+
+def jobs_run(spark, work):
+    """The result of `work` and the number of Spark jobs that it ran."""
+    sc = spark.sparkContext
+    group = f"jobs-of-{id(work)}"
+    sc.setJobGroup(group, "counted")
+    try:
+        return work(), len(sc.statusTracker().getJobIdsForGroup(group))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+SCORED = "participant string, event string, trial string, measure string, description string, grader_name string, points_scored double"
+
+
+def test_severity_reads_the_ratings_once_per_round(spark):
+    # Grader i gives i points more than grader 0 would; only neighbours share a unit.
+    rows = [(f"p{u}", "SH", "Trial1", "Task", None, f"g{g}", float(u % 3 + g)) for u in range(20) for g in (u % 8, u % 8 + 1)]
+    scored = spark.createDataFrame(rows, SCORED)
+    got, jobs = jobs_run(spark, lambda: {r["grader_name"]: r["severity"] for r in models.severity_from(scored).collect()})
+    assert got == pytest.approx({f"g{g}": g - 4 for g in range(9)})
+    assert jobs < 45
