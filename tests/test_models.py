@@ -152,3 +152,13 @@ def test_severity_reads_the_ratings_once_per_round(spark):
     got, jobs = jobs_run(spark, lambda: {r["grader_name"]: r["severity"] for r in models.severity_from(scored).collect()})
     assert got == pytest.approx({f"g{g}": g - 4 for g in range(9)})
     assert jobs < 45
+
+
+def test_latent_classes_read_the_ratings_once_per_step(spark):
+    rows = [(f"p{u}", "SH", None, "Task", "item", f"g{g}", float(u % 2 if g else 1)) for u in range(20) for g in range(4)]
+    (labels, confusion), jobs = jobs_run(spark, lambda: tuple(
+        df.collect() for df in models.em_labels_from(spark.createDataFrame(rows, SCORED))))
+    assert {r["participant"]: r["em_label"] for r in labels} == {f"p{u}": u % 2 for u in range(20)}
+    told = {(r["grader_name"], r["true_level"], r["given_level"]): r["probability"] for r in confusion}
+    assert len(told) == 16 and told["g0", 0.0, 1.0] > 0.99 and told["g1", 0.0, 1.0] < 0.01
+    assert jobs < 30
