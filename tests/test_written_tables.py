@@ -76,6 +76,22 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert table.merge(spark.range(0), 3, add) and table.read().count() == 41
 
 
+def test_clustered_merge_shuffles_its_rows_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), keys=["id"], buckets=4)
+    seen = []
+
+    def fold(current, changed, parts):
+        seen.append(parts)
+        both = changed if current is None else current.unionByName(changed)
+        return both.repartition(parts, "id").groupBy("id").agg(F.count(F.lit(1)).alias("n")).select("id", F.lit(1).alias("n"))
+
+    rows = spark.range(100).withColumn("n", F.lit(1))
+    assert table.merge(rows, 1, fold, clustered=True) and table.merge(rows, 2, fold, clustered=True)
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(100)) and seen == [4, 4]
+    # Each bucket of the new version is one file, though nothing gathered its rows before writing.
+    assert len(list(tmp_path.glob("t/data/v=0000000002-*/*/*.parquet"))) == 4
+
+
 def test_streams_resume_after_a_stop(spark, small, tmp_path):
     inp = Inputs(spark, small)
     ratings = inp.grader_ratings.persist()
