@@ -20,7 +20,8 @@ from gradewise.llm.components import connected_components
 from gradewise.llm.decontamination import best_stretch, find_contamination
 from gradewise.llm.language_id import identify_languages, web_evidence
 from gradewise.llm.license_scan import scan_licenses
-from gradewise.llm.near_duplicates import SKETCH_BITS, _family_links, near_duplicates
+from gradewise.llm.near_duplicates import (SAMPLES, SKETCH_BITS, _family_links, differing_bits_limit,
+                                           near_duplicates, odd_sketches)
 from gradewise.llm.quality_rules import judge_quality
 from gradewise.llm.segmentation import decode_pieces, read_vocabulary, sample_segmentations
 from gradewise.llm.sharding import hilbert_index, shard_documents
@@ -379,3 +380,13 @@ def test_near_texts_of_one_band_are_linked_however_many_share_it(spark):
                                  "first_id long, bands array<long>, sketch binary")
     links = _family_links(sets, 80).distinct().collect()
     assert sorted(tuple(r) for r in links) == [(20, 3400), (1500, 2800)]
+
+
+def test_sketches_keep_pairs_whose_samples_differ_by_chance():
+    # Random numbers stand for MinHash samples. Texts of similarity 0.8 differ in 26 of 128 on average, rarely in 48.
+    random = np.random.default_rng(3)
+    one = random.integers(0, 2**64, (200, SAMPLES), dtype=np.uint64)
+    other = one.copy()
+    other[:, :48] += np.uint64(1)
+    differing = np.bitwise_count(odd_sketches(one) ^ odd_sketches(other)).sum(axis=1)
+    assert (differing <= differing_bits_limit(80)).all()
