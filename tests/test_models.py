@@ -154,6 +154,15 @@ def test_severity_reads_the_ratings_once_per_round(spark):
     assert jobs < 45
 
 
+def test_severity_rounds_are_one_job_each(spark):
+    def jobs_for(graders):
+        # A chain of graders, of whom only neighbours share a unit, takes about one round for each.
+        rows = [(f"p{u}", "SH", "Trial1", "Task", None, f"g{g}", float(u % 3 + g * g)) for u in range(60)
+                for g in (u % (graders - 1), u % (graders - 1) + 1)]
+        return jobs_run(spark, lambda: models.severity_from(spark.createDataFrame(rows, SCORED)).collect())[1]
+    assert jobs_for(16) - jobs_for(6) <= 12
+
+
 def test_latent_classes_read_the_ratings_once_per_step(spark):
     rows = [(f"p{u}", "SH", None, "Task", "item", f"g{g}", float(u % 2 if g else 1)) for u in range(20) for g in range(4)]
     (labels, confusion), jobs = jobs_run(spark, lambda: tuple(
