@@ -19,6 +19,13 @@ def test_medians_are_drawn_as_if_score_by_score():
             assert abs((direct <= value).mean() - (plain <= value).mean()) < 0.015
 
 
+def test_groups_of_equal_scores_need_no_draws():
+    random = np.random.default_rng(1)
+    groups = [{"scores": [2.0, 2.0], "share": 0.5}, {"scores": [3.0], "share": 1.0}]
+    assert (drawn_totals(groups, 9, random) == 4.0).all()
+    assert random.random() == np.random.default_rng(1).random()
+
+
 def test_intervals_hold_nine_tenths_of_redrawn_ranks(spark, tables):
     inp = Inputs(spark, tables["sf0.001"])
     rows = {tuple(r[k] for k in KEY): r for r in rank_uncertainty(spark, tables["sf0.001"]).collect()}
