@@ -189,3 +189,13 @@ def test_many_rows_are_clustered_into_more_tasks(spark):
     many = cluster_by(df, ["k"], rows=40 * TASK_ROWS)
     assert many.rdd.getNumPartitions() == 40
     assert many.select("k", F.spark_partition_id().alias("p")).distinct().count() == 100
+
+
+def test_a_stated_number_of_tasks_is_not_merged_into_fewer(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(1000).withColumn("k", F.col("id") % 100)
+        assert cluster_by(df, ["k"], rows=40 * TASK_ROWS).rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
